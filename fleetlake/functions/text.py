@@ -104,19 +104,20 @@ def rewrite_compounds(c: Column | str, rules: RuleSet | str | None = None, *, no
     return text
 
 
+def _model_key_pattern() -> str:
+    leads = "|".join(TWO_TOKEN_LEADS)
+    # A lead word, a space and a second word of 3+ characters not starting
+    # with a digit; otherwise just the first word.
+    return f"^(?:(?:{leads}) [^0-9 ][^ ]{{2,}}|[^ ]*)"
+
+
 def model_base(c: Column | str, rules: RuleSet | str | None = None, *, normalized: bool = False) -> Column:
     """One- or two-token model key shared by fleet and catalog.
 
     The first word of the rewritten name, or its first two words when the first
     is a two-word lead (GRAND, NEW, GREAT, PT) and the second is longer than two
-    characters and does not start with a digit.
+    characters and does not start with a digit. One regex over the rewritten
+    name, so the name is referenced once.
     """
     rewritten = rewrite_compounds(c, rules, normalized=normalized)
-    t1 = F.split_part(rewritten, F.lit(" "), F.lit(1))
-    t2 = F.split_part(rewritten, F.lit(" "), F.lit(2))
-    two_words = (
-        t1.isin(*TWO_TOKEN_LEADS)
-        & (F.length(t2) > 2)
-        & ~F.substring(t2, 1, 1).between("0", "9")
-    )
-    return F.when(two_words, F.concat(t1, F.lit(" "), t2)).otherwise(t1)
+    return F.regexp_extract(rewritten, _model_key_pattern(), 0)

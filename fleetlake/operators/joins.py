@@ -38,8 +38,10 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_row
 
 def map_brand_aliases(staged: DataFrame, lookup: DataFrame, brand_col: str = "marca_bruta") -> DataFrame:
     """Adds ``marca_padrao``: the lookup's target for the raw brand, NULL when
-    unknown. The lookup has one row per key, so rows are never multiplied."""
-    lk = small_side(lookup.select(F.col("marca_key").alias("_alias_key"), "marca_padrao"))
+    unknown. The lookup has one row per key, so rows are never multiplied; it
+    is used as given (``load_brand_aliases`` marks it for broadcast after
+    checking its size)."""
+    lk = lookup.select(F.col("marca_key").alias("_alias_key"), "marca_padrao")
     joined = staged.join(lk, F.col(brand_col) == F.col("_alias_key"), "left")
     return joined.drop("_alias_key")
 

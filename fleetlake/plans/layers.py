@@ -25,8 +25,9 @@ from fleetlake.functions.extract import (
 from fleetlake.functions.rules import RuleSet, preset
 from fleetlake.functions.text import model_base, normalize_text, resolve_import_prefix, split_brand_model
 from fleetlake.operators import aggregates as agg
-from fleetlake.operators.joins import enrich_specs, map_brand_aliases, whitelist_filter
+from fleetlake.operators.joins import enrich_specs, map_brand_aliases, small_side, whitelist_filter
 from fleetlake.sources.aliases import load_brand_aliases
+from fleetlake.sources.storage import shared_dir
 
 STAGED_FLEET_COLUMNS = (
     "uf",
@@ -61,37 +62,58 @@ def alias_lookup(aliases: DataFrame, rules: RuleSet | str | None = None) -> Data
     return lookup
 
 
+def parse_spellings(spellings: DataFrame, lookup: DataFrame, rules: RuleSet | str | None = None) -> DataFrame:
+    """Raw brand, standard brand, normalised model and model key of each
+    distinct ``marca_modelo`` spelling."""
+    rules = preset(rules)
+    prefix, rest = split_brand_model("marca_modelo")
+    halves = spellings.select("marca_modelo", prefix.alias("_prefix"), rest.alias("_rest"))
+    brand, model = resolve_import_prefix("_prefix", "_rest")
+    resolved = halves.select("marca_modelo", brand.alias("marca_bruta"), model.alias("modelo_norm"))
+    keyed = resolved.withColumn("modelo_base", model_base("modelo_norm", rules, normalized=True))
+    return map_brand_aliases(keyed, lookup).select(
+        "marca_modelo", "marca_bruta", "marca_padrao", "modelo_norm", "modelo_base"
+    )
+
+
+def spelling_dictionary(fleet: DataFrame, aliases: DataFrame, rules: RuleSet | str | None = None) -> DataFrame:
+    """Every distinct brand/model spelling of the fleet, parsed once.
+
+    Spellings repeat heavily (thousands of spellings per million rows), so the
+    text rules run on the distinct values only: the distinct is combined on
+    the map side, parsed, and checkpointed to the shared folder, which also
+    keeps the long text expressions out of the fleet's query plan.
+    """
+    shared_dir(fleet.sparkSession)
+    spellings = fleet.select("marca_modelo").where(F.col("marca_modelo").isNotNull()).distinct()
+    parsed = parse_spellings(spellings, alias_lookup(aliases, rules), rules).persist()
+    dictionary = parsed.checkpoint(eager=True)
+    parsed.unpersist()
+    return dictionary
+
+
 def stage_fleet(fleet: DataFrame, aliases: DataFrame, rules: RuleSet | str | None = None) -> DataFrame:
     """Cleans and types every fleet record, dropping none.
 
     Adds the raw brand and normalised model (import markers resolved), the
     standard brand from the alias lookup, the model key, the year and the
-    quantity. Each text is normalised once per row in its own projection.
+    quantity. Text columns come from the spelling dictionary, joined back by
+    spelling: broadcast when its size allows, otherwise a shuffle join.
     """
-    rules = preset(rules)
-    prefix, rest = split_brand_model("marca_modelo")
-    halves = fleet.select(
+    dictionary = small_side(spelling_dictionary(fleet, aliases, rules))
+    joined = fleet.join(dictionary, "marca_modelo", "left")
+    return joined.select(
         "uf",
         "municipio",
         F.col("marca_modelo").alias("marca_modelo_raw"),
-        "ano_fabricacao",
-        F.col("qtd_veiculos").alias("_qtd_text"),
-        "mes_referencia",
-        prefix.alias("_prefix"),
-        rest.alias("_rest"),
-    )
-    brand, model = resolve_import_prefix("_prefix", "_rest")
-    resolved = halves.select(
-        "*", brand.alias("marca_bruta"), model.alias("modelo_norm")
-    ).drop("_prefix", "_rest")
-    typed = resolved.select(
-        "*",
-        model_base("modelo_norm", rules, normalized=True).alias("modelo_base"),
+        "marca_bruta",
+        "marca_padrao",
+        "modelo_norm",
+        "modelo_base",
         parse_year("ano_fabricacao").alias("ano"),
-        parse_quantity("_qtd_text").alias("qtd_veiculos"),
+        parse_quantity("qtd_veiculos").alias("qtd_veiculos"),
+        "mes_referencia",
     )
-    mapped = map_brand_aliases(typed, alias_lookup(aliases, rules))
-    return mapped.select(*STAGED_FLEET_COLUMNS)
 
 
 def stage_catalog(versions: DataFrame, rules: RuleSet | str | None = None) -> DataFrame:
