@@ -21,14 +21,16 @@ def max_broadcast_rows(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_MAX_BROADCAST_ROWS
 
 
-def small_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+def small_side(df: DataFrame, max_rows: int | None = None, *, rows: int | None = None) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``max_rows`` rows.
 
     Counting runs one job over the lookup, which is small by construction; the
     bound is what makes the broadcast safe when an input grows unexpectedly.
+    A caller that already counted the lookup passes ``rows`` instead.
     """
     limit = max_rows if max_rows is not None else max_broadcast_rows(df)
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+    n = rows if rows is not None else df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int | None = None) -> DataFrame:
@@ -57,29 +59,41 @@ def _keys(catalog_keys: DataFrame) -> DataFrame:
 
 
 def whitelist_filter(
-    staged: DataFrame, catalog_keys: DataFrame, brand_col: str = "marca_padrao", model_col: str = "modelo_base"
+    staged: DataFrame,
+    catalog_keys: DataFrame,
+    brand_col: str = "marca_padrao",
+    model_col: str = "modelo_base",
+    keys_rows: int | None = None,
 ) -> DataFrame:
     """Rows whose brand and model key are in the catalog key set, each once
     (a left semi join); NULL keys never match."""
-    keys = small_side(_keys(catalog_keys))
+    keys = small_side(_keys(catalog_keys), rows=keys_rows)
     return staged.join(keys, _key_condition(brand_col, model_col), "left_semi")
 
 
 def whitelist_reject(
-    staged: DataFrame, catalog_keys: DataFrame, brand_col: str = "marca_padrao", model_col: str = "modelo_base"
+    staged: DataFrame,
+    catalog_keys: DataFrame,
+    brand_col: str = "marca_padrao",
+    model_col: str = "modelo_base",
+    keys_rows: int | None = None,
 ) -> DataFrame:
     """Rows the whitelist does not keep (a left anti join), NULL keys included."""
-    keys = small_side(_keys(catalog_keys))
+    keys = small_side(_keys(catalog_keys), rows=keys_rows)
     return staged.join(keys, _key_condition(brand_col, model_col), "left_anti")
 
 
 def tag_catalog_match(
-    staged: DataFrame, catalog_keys: DataFrame, brand_col: str = "marca_padrao", model_col: str = "modelo_base"
+    staged: DataFrame,
+    catalog_keys: DataFrame,
+    brand_col: str = "marca_padrao",
+    model_col: str = "modelo_base",
+    keys_rows: int | None = None,
 ) -> DataFrame:
     """Adds boolean ``in_catalog`` without dropping rows, so one pass can sum
     both all rows and the rows the whitelist keeps. Keys are distinct, so the
     left join never multiplies rows."""
-    keys = small_side(_keys(catalog_keys).withColumn("_wl_hit", F.lit(True)))
+    keys = small_side(_keys(catalog_keys).withColumn("_wl_hit", F.lit(True)), rows=keys_rows)
     joined = staged.join(keys, _key_condition(brand_col, model_col), "left")
     return joined.withColumn("in_catalog", F.coalesce(F.col("_wl_hit"), F.lit(False))).drop(
         "_wl_marca", "_wl_modelo", "_wl_hit"
@@ -92,13 +106,15 @@ def enrich_specs(
     brand_col: str = "marca",
     model_col: str = "modelo_base",
     spec_cols=("motores", "combustiveis", "potencia_cv_mediana"),
+    specs_rows: int | None = None,
 ) -> DataFrame:
     """Attaches the spec columns of the catalog row with the same brand and
     model key (NULL when none); every year of a model gets the same specs."""
     lk = small_side(
         specs.select(
             F.col("marca").alias("_sp_marca"), F.col("modelo_base").alias("_sp_modelo"), *spec_cols
-        )
+        ),
+        rows=specs_rows,
     )
     cond = (F.col(brand_col) == F.col("_sp_marca")) & (F.col(model_col) == F.col("_sp_modelo"))
     return df.join(lk, cond, "left").drop("_sp_marca", "_sp_modelo")

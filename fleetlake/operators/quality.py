@@ -94,7 +94,7 @@ def check_coverage(mart: DataFrame, floor: float = COVERAGE_FLOOR, attribute: st
     return cov.where(below_floor(F.col("frota_com_spec"), F.col("frota_total"), floor))
 
 
-def check_relationship(child: DataFrame, parent: DataFrame, keys) -> DataFrame:
+def check_relationship(child: DataFrame, parent: DataFrame, keys, parent_rows: int | None = None) -> DataFrame:
     """Distinct non-NULL key combinations of ``child`` missing from ``parent``."""
     present = child.select(*keys).where(F.greatest(*[F.col(k).isNull() for k in keys]) == F.lit(False)).distinct()
     renamed = parent.select(*[F.col(k).alias(f"_p_{k}") for k in keys])
@@ -102,7 +102,7 @@ def check_relationship(child: DataFrame, parent: DataFrame, keys) -> DataFrame:
     for k in keys:
         c = F.col(k) == F.col(f"_p_{k}")
         cond = c if cond is None else cond & c
-    return present.join(small_side(renamed), cond, "left_anti")
+    return present.join(small_side(renamed, rows=parent_rows), cond, "left_anti")
 
 
 CHECKS = (

@@ -189,7 +189,7 @@ def filter_valid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def whitelist_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     layers = _layers(spark, tables_dir)
-    return keep_catalog_models(layers.stage_fleet, layers.catalog_keys)
+    return keep_catalog_models(layers.stage_fleet, layers.catalog_keys, keys_rows=layers.specs_rows)
 
 
 def select_cars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,7 +198,7 @@ def select_cars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     layers = _layers(spark, tables_dir)
-    return attach_specs(layers.cars, layers.specs, brand_col="marca_padrao").select(
+    return attach_specs(layers.cars, layers.specs, brand_col="marca_padrao", specs_rows=layers.specs_rows).select(
         *STAGED_FLEET_COLUMNS, "motores", "combustiveis", "potencia_cv_mediana"
     )
 
@@ -262,7 +262,7 @@ def check_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_relationship(spark: SparkSession, tables_dir: str) -> DataFrame:
     layers = _layers(spark, tables_dir)
-    return quality.check_relationship(layers.municipal, layers.specs, ["marca", "modelo_base"])
+    return quality.check_relationship(layers.municipal, layers.specs, ["marca", "modelo_base"], layers.specs_rows)
 
 
 def test_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,22 +272,24 @@ def test_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     layers = _layers(spark, tables_dir)
-    return reports.classification_report(layers.stage_fleet, layers.catalog_keys, OFFICIAL_FLEET_TOTAL)
+    return reports.classification_report(
+        layers.stage_fleet, layers.catalog_keys, OFFICIAL_FLEET_TOTAL, keys_rows=layers.specs_rows
+    )
 
 
 def unmatched_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     layers = _layers(spark, tables_dir)
-    return reports.unmatched_report(layers.stage_fleet, layers.catalog_keys)
+    return reports.unmatched_report(layers.stage_fleet, layers.catalog_keys, keys_rows=layers.specs_rows)
 
 
 def alias_targets_missing_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     layers = _layers(spark, tables_dir)
-    return reports.alias_targets_missing_catalog(layers.aliases, layers.specs, layers.stage_fleet)
+    return reports.alias_targets_missing_catalog(layers.aliases, layers.specs, layers.stage_fleet, layers.specs_rows)
 
 
 def whitelist_loss_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
     layers = _layers(spark, tables_dir)
-    return reports.whitelist_loss_by_brand(layers.stage_fleet, layers.catalog_keys)
+    return reports.whitelist_loss_by_brand(layers.stage_fleet, layers.catalog_keys, keys_rows=layers.specs_rows)
 
 
 def map_brand_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,6 @@ from fleetlake.functions.text import model_base, normalize_text, resolve_import_
 from fleetlake.operators import aggregates as agg
 from fleetlake.operators.joins import enrich_specs, map_brand_aliases, small_side, whitelist_filter
 from fleetlake.sources.aliases import load_brand_aliases
-from fleetlake.sources.storage import shared_dir
 
 STAGED_FLEET_COLUMNS = (
     "uf",
@@ -77,19 +76,19 @@ def parse_spellings(spellings: DataFrame, lookup: DataFrame, rules: RuleSet | st
 
 
 def spelling_dictionary(fleet: DataFrame, aliases: DataFrame, rules: RuleSet | str | None = None) -> DataFrame:
-    """Every distinct brand/model spelling of the fleet, parsed once.
+    """Every distinct brand/model spelling of the fleet, parsed once, and its
+    row count.
 
     Spellings repeat heavily (thousands of spellings per million rows), so the
     text rules run on the distinct values only: the distinct is combined on
-    the map side, parsed, and checkpointed to the shared folder, which also
-    keeps the long text expressions out of the fleet's query plan.
+    the map side and parsed. The result is cached and counted in one job; the
+    cache is a leaf of every plan that reads it, which keeps the long text
+    expressions out of the fleet's query plan, and a lost block is recomputed
+    from the short lineage (scan, distinct, parse).
     """
-    shared_dir(fleet.sparkSession)
     spellings = fleet.select("marca_modelo").where(F.col("marca_modelo").isNotNull()).distinct()
-    parsed = parse_spellings(spellings, alias_lookup(aliases, rules), rules).persist()
-    dictionary = parsed.checkpoint(eager=True)
-    parsed.unpersist()
-    return dictionary
+    dictionary = parse_spellings(spellings, alias_lookup(aliases, rules), rules).persist()
+    return dictionary, dictionary.count()
 
 
 def stage_fleet(fleet: DataFrame, aliases: DataFrame, rules: RuleSet | str | None = None) -> DataFrame:
@@ -100,8 +99,8 @@ def stage_fleet(fleet: DataFrame, aliases: DataFrame, rules: RuleSet | str | Non
     quantity. Text columns come from the spelling dictionary, joined back by
     spelling: broadcast when its size allows, otherwise a shuffle join.
     """
-    dictionary = small_side(spelling_dictionary(fleet, aliases, rules))
-    joined = fleet.join(dictionary, "marca_modelo", "left")
+    dictionary, n_spellings = spelling_dictionary(fleet, aliases, rules)
+    joined = fleet.join(small_side(dictionary, rows=n_spellings), "marca_modelo", "left")
     return joined.select(
         "uf",
         "municipio",
@@ -137,22 +136,23 @@ def filter_valid_rows(staged: DataFrame) -> DataFrame:
     )
 
 
-def select_cars(staged: DataFrame, catalog_keys: DataFrame) -> DataFrame:
+def select_cars(staged: DataFrame, catalog_keys: DataFrame, keys_rows: int | None = None) -> DataFrame:
     """Valid rows whose brand and model key the car catalog knows."""
-    return whitelist_filter(filter_valid_rows(staged), catalog_keys)
+    return whitelist_filter(filter_valid_rows(staged), catalog_keys, keys_rows=keys_rows)
 
 
-def consolidate(national: DataFrame, specs: DataFrame) -> DataFrame:
+def consolidate(national: DataFrame, specs: DataFrame, specs_rows: int | None = None) -> DataFrame:
     """The consolidated mart: national fleet with the model's catalog specs."""
-    return enrich_specs(national, specs).select(*CONSOLIDATED_COLUMNS)
+    return enrich_specs(national, specs, specs_rows=specs_rows).select(*CONSOLIDATED_COLUMNS)
 
 
 class Layers:
     """All layers of one run over the three input tables, built lazily.
 
-    The summarised catalog is computed once and reused by the whitelist and
-    the spec join (it is small and cached); the fleet layers stay lazy so
-    each job plans only the part it needs.
+    The summarised catalog is computed once, cached and counted, and reused
+    by the whitelist and the spec join (one key row per spec row, so one count
+    sizes both broadcasts); the fleet layers stay lazy so each job plans only
+    the part it needs.
     """
 
     def __init__(self, fleet: DataFrame, versions: DataFrame, aliases: DataFrame, rules: RuleSet | str | None = None):
@@ -177,7 +177,11 @@ class Layers:
 
     @property
     def specs(self) -> DataFrame:
-        return self._memo("specs", lambda: agg.summarize_specs(self.stage_catalog).cache())
+        return self._memo("specs", lambda: agg.summarize_specs(self.stage_catalog).persist())
+
+    @property
+    def specs_rows(self) -> int:
+        return self._memo("specs_rows", lambda: self.specs.count())
 
     @property
     def catalog_keys(self) -> DataFrame:
@@ -189,7 +193,9 @@ class Layers:
 
     @property
     def cars(self) -> DataFrame:
-        return self._memo("cars", lambda: whitelist_filter(self.valid_rows, self.catalog_keys))
+        return self._memo(
+            "cars", lambda: whitelist_filter(self.valid_rows, self.catalog_keys, keys_rows=self.specs_rows)
+        )
 
     @property
     def municipal(self) -> DataFrame:
@@ -201,4 +207,4 @@ class Layers:
 
     @property
     def consolidated(self) -> DataFrame:
-        return self._memo("consolidated", lambda: consolidate(self.national, self.specs))
+        return self._memo("consolidated", lambda: consolidate(self.national, self.specs, self.specs_rows))

@@ -60,7 +60,9 @@ def replace_table(df: DataFrame, dest: str) -> None:
     df.write.mode("overwrite").partitionBy("mes_referencia").parquet(dest)
 
 
-def publish_marts(municipal_rows: DataFrame, specs: DataFrame, dest: str, *, by_month: bool = True) -> tuple[DataFrame, DataFrame]:
+def publish_marts(
+    municipal_rows: DataFrame, specs: DataFrame, dest: str, *, by_month: bool = True, specs_rows: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Writes the municipal mart, then the consolidated mart from the stored
     municipal one (reusing the finer aggregate instead of re-reading the
     fleet), and returns both as read back."""
@@ -70,7 +72,7 @@ def publish_marts(municipal_rows: DataFrame, specs: DataFrame, dest: str, *, by_
     consolidated_dir = os.path.join(dest, "mart_consolidada")
     write(municipal_rows.select(*MUNICIPAL_COLUMNS), municipal_dir)
     municipal = read_by_month(spark, municipal_dir, MUNICIPAL_SCHEMA, MUNICIPAL_COLUMNS)
-    consolidated = consolidate(fleet_national(municipal), specs)
+    consolidated = consolidate(fleet_national(municipal), specs, specs_rows)
     write(consolidated.select(*CONSOLIDATED_COLUMNS), consolidated_dir)
     return municipal, read_by_month(spark, consolidated_dir, CONSOLIDATED_SCHEMA, CONSOLIDATED_COLUMNS)
 
@@ -96,7 +98,7 @@ def publish_layers(layers: Layers, dest: str) -> DataFrame:
     catalog) and exposes the other layers as views. Returns one row per
     published object: layer, SQL name, kind and location."""
     spark = layers.fleet.sparkSession
-    municipal, consolidated = publish_marts(layers.municipal, layers.specs, dest, by_month=False)
+    municipal, consolidated = publish_marts(layers.municipal, layers.specs, dest, by_month=False, specs_rows=layers.specs_rows)
     views = expose_layers(layers, municipal, consolidated)
     rows = []
     for layer, name in views.items():
@@ -125,8 +127,11 @@ def transform_marts(layers: Layers, dest: str) -> DataFrame:
     cars_obs = Observation("select_cars")
     metrics = (F.count(F.lit(1)).alias("n_rows"), F.sum("qtd_veiculos").alias("vehicles"))
     staged = layers.stage_fleet.observe(staged_obs, *metrics)
-    cars = whitelist_filter(filter_valid_rows(staged), layers.catalog_keys).observe(cars_obs, *metrics)
-    municipal, consolidated = publish_marts(fleet_by_municipality(cars), layers.specs, dest, by_month=False)
+    keys_rows = layers.specs_rows
+    cars = whitelist_filter(filter_valid_rows(staged), layers.catalog_keys, keys_rows=keys_rows).observe(cars_obs, *metrics)
+    municipal, consolidated = publish_marts(
+        fleet_by_municipality(cars), layers.specs, dest, by_month=False, specs_rows=keys_rows
+    )
     expose_layers(layers, municipal, consolidated)
 
     def table_stats(df):
@@ -136,7 +141,7 @@ def transform_marts(layers: Layers, dest: str) -> DataFrame:
     stats = [
         ("stage_fleet", staged_obs.get["n_rows"], staged_obs.get["vehicles"]),
         ("stage_catalog", layers.stage_catalog.count(), None),
-        ("summarize_specs", layers.specs.count(), None),
+        ("summarize_specs", layers.specs_rows, None),
         ("select_cars", cars_obs.get["n_rows"], cars_obs.get["vehicles"]),
         ("fleet_by_municipality", *table_stats(municipal)),
         ("consolidated_mart", *table_stats(consolidated)),
@@ -174,7 +179,9 @@ def monthly_refresh(files: DataFrame, lines: DataFrame, docs: DataFrame, aliases
     landing = land_dump(files, lines, os.path.join(dest, "landing", "frota_municipio"), os.path.join(dest, "landing", "ingest_report"))
     catalog = land_catalog(docs, os.path.join(dest, "landing", "fipe_versoes"))
     layers = Layers(landing.select(*dump_src.FIELDS, "mes_referencia"), catalog, aliases, rules)
-    municipal, consolidated = publish_marts(layers.municipal, layers.specs, os.path.join(dest, "marts"))
+    municipal, consolidated = publish_marts(
+        layers.municipal, layers.specs, os.path.join(dest, "marts"), specs_rows=layers.specs_rows
+    )
     write_by_month(run_checks(municipal, consolidated), os.path.join(dest, "reports", "checks"))
     return read_by_month(spark, os.path.join(dest, "marts", "mart_consolidada"), CONSOLIDATED_SCHEMA, CONSOLIDATED_COLUMNS)
 
