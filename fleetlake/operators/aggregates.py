@@ -105,6 +105,39 @@ def fleet_national(fleet: DataFrame, brand_col: str = "marca") -> DataFrame:
     )
 
 
+def fleet_by_state(cars: DataFrame) -> DataFrame:
+    """Per month, state and standard brand: car vehicles and the number of
+    distinct model keys. Summed per model first, so the distinct count is a
+    plain count over an already reduced table."""
+    per_model = cars.groupBy("mes_referencia", "uf", F.col("marca_padrao").alias("marca"), "modelo_base").agg(
+        F.sum("qtd_veiculos").alias("_qty")
+    )
+    return per_model.groupBy("mes_referencia", "uf", "marca").agg(
+        F.sum("_qty").cast("long").alias("vehicles"), F.count(F.lit(1)).alias("n_models")
+    )
+
+
+# Age bands of the fleet, in years since manufacture: (label, lowest age).
+AGE_BANDS = (("0-3", 0), ("4-10", 4), ("11-20", 11), ("21+", 21))
+
+
+def snapshot_year(month_label: Column) -> Column:
+    """The year of a snapshot label such as 'abril_2026'."""
+    return F.regexp_extract(month_label, r"([0-9]{4})\z", 1).try_cast("int")
+
+
+def fleet_age_profile(national: DataFrame) -> DataFrame:
+    """Per month and brand: car vehicles by age band, age being the snapshot
+    year minus the year of manufacture (0 when the model year is ahead)."""
+    age = F.greatest(snapshot_year(F.col("mes_referencia")) - F.col("ano"), F.lit(0))
+    band = None
+    for label, lowest in reversed(AGE_BANDS):
+        band = F.when(age >= lowest, F.lit(label)) if band is None else band.when(age >= lowest, F.lit(label))
+    return national.groupBy("mes_referencia", "marca", band.alias("age_band")).agg(
+        F.sum("qtd_veiculos").cast("long").alias("vehicles")
+    )
+
+
 def pct_1dp(num: Column | str, den: Column | str, precision: int = 5) -> Column:
     """100 * num / den rounded to one decimal, halves away from zero, computed
     exactly in integers; NULL when den is 0 or either is NULL."""

@@ -222,6 +222,14 @@ def consolidated_mart_corrected(spark: SparkSession, tables_dir: str) -> DataFra
     return _layers(spark, tables_dir, CORRECTED).consolidated
 
 
+def fleet_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return agg.fleet_by_state(_layers(spark, tables_dir).cars)
+
+
+def fleet_age_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return agg.fleet_age_profile(_layers(spark, tables_dir).national)
+
+
 def top_fleets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.top_fleets(_layers(spark, tables_dir).consolidated, 20)
 

@@ -84,3 +84,19 @@ def test_reload_replaces_only_its_month(spark):
     twice = sorted(map(tuple, refresh.reload_month(files, lines, landing_dir, "marco_2026").collect()))
     assert first == again == twice
     assert len(first) == 5
+
+
+def test_text_files_parse_like_the_line_table(spark):
+    folder = tempfile.mkdtemp(prefix="fleetlake-dump-text-")
+    for name, rows in (("a.txt", FILE_A), ("b.txt", FILE_B)):
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(rows) + "\n")
+    from_files = dump.read_dump_text(spark, folder)
+    _, lines = dump_frames(spark)
+    from_table = dump.read_dump(lines.where(F.col("file_id") < 99))
+    columns = [*dump.FIELDS, "n_fields"]
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.select(columns).collect()), key=repr)
+
+    assert rows(from_files) == rows(from_table)
