@@ -214,7 +214,9 @@ def fleet_national(spark: SparkSession, tables_dir: str) -> DataFrame:
 def consolidated_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The consolidated mart, written as a table that each run replaces."""
     dest = job_dir(spark, "consolidated_mart")
-    refresh.replace_table(_layers(spark, tables_dir).consolidated, dest)
+    layers = _layers(spark, tables_dir)
+    refresh.replace_table(layers.consolidated, dest)
+    layers.release()
     return refresh.read_by_month(spark, dest, refresh.CONSOLIDATED_SCHEMA, refresh.CONSOLIDATED_COLUMNS)
 
 

@@ -100,6 +100,11 @@ def stage_fleet(fleet: DataFrame, aliases: DataFrame, rules: RuleSet | str | Non
     spelling: broadcast when its size allows, otherwise a shuffle join.
     """
     dictionary, n_spellings = spelling_dictionary(fleet, aliases, rules)
+    return join_spellings(fleet, dictionary, n_spellings)
+
+
+def join_spellings(fleet: DataFrame, dictionary: DataFrame, n_spellings: int) -> DataFrame:
+    """Fleet rows with their parsed spelling, year and quantity."""
     joined = fleet.join(small_side(dictionary, rows=n_spellings), "marca_modelo", "left")
     return joined.select(
         "uf",
@@ -161,6 +166,18 @@ class Layers:
         self.versions = versions
         self.aliases = aliases
         self._cache = {}
+        self._dictionaries = []
+
+    def release(self) -> None:
+        """Drops the cached catalog summary and spelling dictionaries; call it
+        once every DataFrame built from these layers has been written."""
+        specs = self._cache.get("specs")
+        if specs is not None:
+            specs.unpersist()
+        for dictionary in self._dictionaries:
+            dictionary.unpersist()
+        self._dictionaries.clear()
+        self._cache.clear()
 
     def _memo(self, name, build):
         if name not in self._cache:
@@ -169,7 +186,12 @@ class Layers:
 
     @property
     def stage_fleet(self) -> DataFrame:
-        return self._memo("stage_fleet", lambda: stage_fleet(self.fleet, self.aliases, self.rules))
+        return self._memo("stage_fleet", self._stage_fleet)
+
+    def _stage_fleet(self) -> DataFrame:
+        dictionary, n_spellings = spelling_dictionary(self.fleet, self.aliases, self.rules)
+        self._dictionaries.append(dictionary)
+        return join_spellings(self.fleet, dictionary, n_spellings)
 
     @property
     def stage_catalog(self) -> DataFrame:

@@ -183,6 +183,7 @@ def monthly_refresh(files: DataFrame, lines: DataFrame, docs: DataFrame, aliases
         layers.municipal, layers.specs, os.path.join(dest, "marts"), specs_rows=layers.specs_rows
     )
     write_by_month(run_checks(municipal, consolidated), os.path.join(dest, "reports", "checks"))
+    layers.release()
     return read_by_month(spark, os.path.join(dest, "marts", "mart_consolidada"), CONSOLIDATED_SCHEMA, CONSOLIDATED_COLUMNS)
 
 
