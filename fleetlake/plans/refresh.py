@@ -110,6 +110,7 @@ def publish_layers(layers: Layers, dest: str) -> DataFrame:
             table = f"{name}_table"
             spark.sql(f"DROP TABLE IF EXISTS {table}")
             spark.catalog.createTable(table, path=location, source="parquet")
+            spark.catalog.recoverPartitions(table)
             name = table
         rows.append((layer, name, kind, location))
     return spark.createDataFrame(rows, "layer string, sql_name string, kind string, location string")
