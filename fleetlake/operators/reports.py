@@ -15,7 +15,7 @@ from fleetlake.operators.joins import small_side, tag_catalog_match, whitelist_r
 from fleetlake.plans.layers import filter_valid_rows
 
 
-def _valid(df: DataFrame):
+def _valid():
     return F.col("marca_padrao").isNotNull() & F.col("ano").isNotNull() & (F.col("qtd_veiculos") > 0)
 
 
@@ -25,7 +25,7 @@ def classification_report(staged: DataFrame, catalog_keys: DataFrame, control_to
     if control_total <= 0:
         raise ValueError("control_total must be positive")
     tagged = tag_catalog_match(staged, catalog_keys, keys_rows=keys_rows)
-    car_qty = F.when(_valid(tagged) & F.col("in_catalog"), F.col("qtd_veiculos"))
+    car_qty = F.when(_valid() & F.col("in_catalog"), F.col("qtd_veiculos"))
     sums = tagged.groupBy("mes_referencia").agg(
         F.coalesce(F.sum("qtd_veiculos"), F.lit(0)).cast("long").alias("raw_vehicles"),
         F.coalesce(F.sum(car_qty), F.lit(0)).cast("long").alias("car_vehicles"),

@@ -256,8 +256,7 @@ def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    layers = _layers(spark, tables_dir)
-    return quality.check_ranges(layers.municipal, layers.consolidated)
+    return quality.check_ranges(*_layers(spark, tables_dir).marts())
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,8 +275,7 @@ def check_relationship(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def test_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    layers = _layers(spark, tables_dir)
-    return quality.run_checks(layers.municipal, layers.consolidated)
+    return quality.run_checks(*_layers(spark, tables_dir).marts())
 
 
 def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:

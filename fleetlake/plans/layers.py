@@ -227,6 +227,13 @@ class Layers:
     def national(self) -> DataFrame:
         return self._memo("national", lambda: agg.fleet_national(self.cars, brand_col="marca_padrao"))
 
+    def marts(self) -> tuple[DataFrame, DataFrame]:
+        """Municipal and consolidated marts for jobs that need both: the
+        national sums come from the municipal mart, so the plan holds one
+        fleet scan and Spark reuses its exchange for both marts."""
+        national = agg.fleet_national(self.municipal)
+        return self.municipal, self._memo("consolidated_via_municipal", lambda: consolidate(national, self.specs, self.specs_rows))
+
     @property
     def consolidated(self) -> DataFrame:
         return self._memo("consolidated", lambda: consolidate(self.national, self.specs, self.specs_rows))
