@@ -149,6 +149,14 @@ def write_landing(records: DataFrame, dest: str) -> None:
     )
 
 
+def land_fleet(records: DataFrame, month: str, dest: str) -> None:
+    """Stamps ``month`` on landing records that carry no month (file_id,
+    line_no and the five fields) and replaces that month in the landing table
+    at ``dest``; other months stay as they are."""
+    stamped = records.drop("mes_referencia").withColumn("mes_referencia", F.lit(month))
+    write_landing(stamped, dest)
+
+
 def read_dump_text(spark, path: str) -> DataFrame:
     """Dump records straight from delivered text files (a folder or glob).
 

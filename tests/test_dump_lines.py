@@ -100,3 +100,15 @@ def test_text_files_parse_like_the_line_table(spark):
         return sorted((tuple(r) for r in df.select(columns).collect()), key=repr)
 
     assert rows(from_files) == rows(from_table)
+
+
+def test_land_fleet_stamps_and_replaces_one_month(spark):
+    files, lines = dump_frames(spark)
+    records = dump.landing_records(dump.parse_landing(lines, files))
+    dest = os.path.join(tempfile.mkdtemp(prefix="fleetlake-land-"), "landing")
+    dump.write_landing(records, dest)
+    march = records.where(F.col("mes_referencia") == "marco_2026").drop("mes_referencia")
+    dump.land_fleet(march.where(F.col("line_no") == 2), "marco_2026", dest)
+    landed = dump.read_landing(spark, dest)
+    assert landed.where(F.col("mes_referencia") == "marco_2026").count() == 1
+    assert landed.where(F.col("mes_referencia") == "abril_2026").count() == 1

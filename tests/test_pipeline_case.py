@@ -120,3 +120,13 @@ def test_planted_violations_are_caught(spark):
     assert [r.n_rows for r in dup] == [2]
     report = {r.check_id: r.failures for r in quality.run_checks(municipal, consolidated).collect()}
     assert report == {1: 1, 2: 0, 3: 0, 4: 0, 5: 1, 6: 1, 7: 0, 8: 1, 9: 1, 10: 1}
+
+
+def test_alias_csv_reads_and_dedupes(spark, tmp_path):
+    from fleetlake.sources.aliases import load_brand_aliases, read_aliases
+
+    path = tmp_path / "aliases.csv"
+    # A made-up alias file: a repeated row, a trailing space, an alike spelling.
+    path.write_text("marca_bruta,marca_padrao\nVW,VOLKSWAGEN\nVW,VOLKSWAGEN\nVW ,VOLKSWAGEN\nvw,VOLKSWAGEN\nM.BENZ,MERCEDES-BENZ\n")
+    lookup = {r.marca_key: r.marca_padrao for r in load_brand_aliases(read_aliases(spark, str(path))).collect()}
+    assert lookup == {"VW": "VOLKSWAGEN", "M BENZ": "MERCEDES-BENZ"}
