@@ -155,12 +155,16 @@ def transform_marts(layers: Layers, dest: str) -> DataFrame:
 
 def land_dump(files: DataFrame, lines: DataFrame, landing_dir: str, report_dir: str | None = None) -> DataFrame:
     """Lands the listed files' records (replacing their months only) and, when
-    asked, writes the per-file line, landed and dropped counts."""
+    asked, writes the per-file line, landed and dropped counts. The lines are
+    split once; the counts come from the landing table read back."""
     parsed = dump_src.parse_landing(lines, files)
     dump_src.write_landing(dump_src.landing_records(parsed), landing_dir)
+    landing = dump_src.read_landing(files.sparkSession, landing_dir)
     if report_dir:
-        write_by_month(dump_src.ingest_counts(lines, files), report_dir)
-    return dump_src.read_landing(files.sparkSession, landing_dir)
+        months = files.select("mes_referencia").distinct()
+        landed = landing.join(months, "mes_referencia", "left_semi").select("file_id")
+        write_by_month(dump_src.counts_from_landing(lines, files, landed), report_dir)
+    return landing
 
 
 def land_catalog(docs: DataFrame, dest: str) -> DataFrame:

@@ -137,6 +137,27 @@ def ingest_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def counts_from_landing(lines: DataFrame, files: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per listed file: lines, landed records and dropped lines, without
+    splitting any line again: lines are counted as they are, landed records
+    are counted from the landing table (its file ids only), and the dropped
+    lines are the lines after line 1 that did not land."""
+    per_file = lines.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("line_no") != 1).alias("_after_header")
+    )
+    per_file_landed = landed.groupBy("file_id").agg(F.count(F.lit(1)).alias("landed"))
+    listed = files.select("file_id", "mes_referencia")
+    joined = listed.join(per_file, "file_id", "left").join(per_file_landed, "file_id", "left")
+    landed_n = F.coalesce(F.col("landed"), F.lit(0))
+    return joined.select(
+        "file_id",
+        "mes_referencia",
+        F.coalesce(F.col("n_lines"), F.lit(0)).cast("long").alias("n_lines"),
+        landed_n.cast("long").alias("landed"),
+        (F.coalesce(F.col("_after_header"), F.lit(0)) - landed_n).cast("long").alias("dropped"),
+    )
+
+
 def write_landing(records: DataFrame, dest: str) -> None:
     """Writes landed records partitioned by month, replacing only the months
     present in ``records`` and leaving the others as they are."""

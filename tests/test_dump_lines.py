@@ -112,3 +112,11 @@ def test_land_fleet_stamps_and_replaces_one_month(spark):
     landed = dump.read_landing(spark, dest)
     assert landed.where(F.col("mes_referencia") == "marco_2026").count() == 1
     assert landed.where(F.col("mes_referencia") == "abril_2026").count() == 1
+
+
+def test_counts_from_landing_equal_counts_from_parsing(spark):
+    files, lines = dump_frames(spark)
+    records = dump.landing_records(dump.parse_landing(lines, files))
+    direct = sorted(map(tuple, dump.ingest_counts(lines, files).collect()))
+    derived = sorted(map(tuple, dump.counts_from_landing(lines, files, records.select("file_id")).collect()))
+    assert direct == derived

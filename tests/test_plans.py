@@ -62,3 +62,15 @@ def test_unmatched_ranks_are_a_permutation(spark, data_dir):
     assert ranks == list(range(1, len(ranks) + 1))
     first = df.orderBy("rank").first()
     assert first.vehicles == df.agg(F.max("vehicles")).first()[0]
+
+
+def test_refresh_writes_the_ingest_report(spark, data_dir):
+    from compare import compare, duckdb_tables
+    from fleetlake.plans import sql
+    from fleetlake.sources.storage import job_dir
+
+    path = os.path.join(data_dir, "sf0.001")
+    jobs.monthly_refresh(spark, path).count()
+    report = spark.read.parquet(os.path.join(job_dir(spark, "monthly_refresh"), "landing", "ingest_report"))
+    columns = ["file_id", "mes_referencia", "n_lines", "landed", "dropped"]
+    assert compare(report.select(columns), duckdb_tables(path), sql.INGEST_REPORT) == []
