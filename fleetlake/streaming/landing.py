@@ -37,11 +37,19 @@ def _write_partitions(df: DataFrame, dest: str) -> None:
 
 
 def land_batch(lines: DataFrame, files: DataFrame, landing_dir: str, report_dir: str) -> None:
-    """Lands one micro-batch of whole files and writes their counts."""
-    parsed = dump_src.parse_landing(lines, files)
-    _write_partitions(dump_src.landing_records(parsed), landing_dir)
-    counts = dump_src.ingest_counts(lines, files.join(lines.select("file_id").distinct(), "file_id", "left_semi"))
-    _write_partitions(counts, report_dir)
+    """Lands one micro-batch of whole files and writes their counts.
+
+    The batch is split once and cached for its two writes; a micro-batch is a
+    bounded number of arrival files, so the cache is bounded too.
+    """
+    parsed = dump_src.parse_landing(lines, files).persist()
+    try:
+        records = dump_src.landing_records(parsed)
+        _write_partitions(records, landing_dir)
+        batch_files = files.join(lines.select("file_id").distinct(), "file_id", "left_semi")
+        _write_partitions(dump_src.counts_from_landing(lines, batch_files, records.select("file_id")), report_dir)
+    finally:
+        parsed.unpersist()
 
 
 def start_landing_stream(
