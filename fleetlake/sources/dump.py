@@ -43,9 +43,10 @@ def split_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``n_fields``: 0 for an empty line, fields beyond the fifth are counted
     but not returned, absent fields are NULL."""
     body = line_body(F.col(line_col))
-    tokens = F.regexp_extract_all(F.concat(F.lit(";"), body), F.lit(_FIELD), F.lit(1))
+    # An empty line has no fields at all, so every field is absent (NULL).
+    tokens = F.when(body != "", F.regexp_extract_all(F.concat(F.lit(";"), body), F.lit(_FIELD), F.lit(1)))
     staged = lines.withColumn("_tokens", tokens).withColumn(
-        "n_fields", F.when(body == "", F.lit(0)).otherwise(F.size("_tokens")).cast("int")
+        "n_fields", F.coalesce(F.size("_tokens"), F.lit(0)).cast("int")
     )
     fields = [
         _unquote(F.try_element_at(F.col("_tokens"), F.lit(i + 1))).alias(name)

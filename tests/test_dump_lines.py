@@ -44,6 +44,8 @@ def test_field_counts_and_quoting(spark):
     assert widths == {(1, 2): 5, (1, 3): 0, (1, 4): 0, (1, 5): 4, (1, 6): 6, (1, 7): 5, (1, 8): 5, (1, 9): 5}
     quoted = parsed[(1, 7)]
     assert (quoted.municipio, quoted.marca_modelo, quoted.qtd_veiculos) == ("CAMPO; GRANDE", 'VW/ "GOL" ;X', "")
+    blank = parsed[(1, 3)]
+    assert (blank.uf, blank.municipio, blank.qtd_veiculos) == (None, None, None)
     short = parsed[(1, 5)]
     assert short.ano_fabricacao == "2015" and short.qtd_veiculos is None
     assert parsed[(1, 2)].qtd_veiculos == " 7.0"
