@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fleetlake.functions.rules import RuleSet, preset
-from fleetlake.functions.text import _col, unaccent
+from fleetlake.functions.text import as_column, unaccent
 
 YEAR_MIN = 1900
 YEAR_MAX = 2027
@@ -17,7 +17,7 @@ def parse_year(c: Column | str, lo: int = YEAR_MIN, hi: int = YEAR_MAX) -> Colum
 
     Anything else, including values too large for 32 bits, gives NULL.
     """
-    c = _col(c)
+    c = as_column(c)
     value = F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("int"))
     return F.when(value.between(lo, hi), value).cast("int")
 
@@ -30,12 +30,11 @@ def parse_quantity(c: Column | str) -> Column:
     gives NULL rather than an error. Rounding looks at the first fractional
     digit only, so it is exact for any number of fractional digits.
     """
-    s = F.trim(_col(c))
+    s = F.trim(as_column(c))
     plain = s.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z")
     whole = F.substring_index(s, ".", 1).try_cast("long")
     first_fraction = F.substring(F.substring_index(s, ".", -1), 1, 1)
-    round_up = F.instr(s, ".") > 0
-    round_up = round_up & (first_fraction >= F.lit("5"))
+    round_up = (F.instr(s, ".") > 0) & (first_fraction >= F.lit("5"))
     negative = F.startswith(s, F.lit("-"))
     away = F.when(negative, F.try_subtract(whole, F.lit(1))).otherwise(F.try_add(whole, F.lit(1)))
     return F.when(plain, F.when(round_up, away).otherwise(whole)).cast("long")
@@ -44,13 +43,13 @@ def parse_quantity(c: Column | str) -> Column:
 def extract_engine(c: Column | str) -> Column:
     """First digit-dot-digit run of the raw version name, as text; no left
     anchor, so '10.5' gives '0.5'."""
-    return F.regexp_substr(_col(c), F.lit(r"[0-9]\.[0-9]"))
+    return F.regexp_substr(as_column(c), F.lit(r"[0-9]\.[0-9]"))
 
 
 def extract_power(c: Column | str) -> Column:
     """Power in metric hp: the 2-3 digits of the leftmost '<digits> cv' match,
     case-insensitive, optional white space before 'cv'."""
-    digits = F.regexp_extract(_col(c), r"(?i)([0-9]{2,3})[ \t\n\x0B\f\r]*cv", 1)
+    digits = F.regexp_extract(as_column(c), r"(?i)([0-9]{2,3})[ \t\n\x0B\f\r]*cv", 1)
     return F.nullif(digits, F.lit("")).cast("int")
 
 
@@ -75,7 +74,7 @@ def classify_fuel(c: Column | str, rules: RuleSet | str | None = None) -> Column
     text, ignoring ASCII case; NULL when none matches. The corrected rules strip
     accents first and match 'ev' and 'alcool' as whole words."""
     rules = preset(rules)
-    text = _col(c)
+    text = as_column(c)
     if rules.unaccent_fuel_text:
         text = unaccent(text)
     label = None

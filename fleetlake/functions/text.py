@@ -22,14 +22,14 @@ from fleetlake.functions.rules import (
 )
 
 
-def _col(c: Column | str) -> Column:
+def as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def unaccent(c: Column | str) -> Column:
     """Replace Latin letters with diacritics by their base letter; drop
     combining marks. Other characters are unchanged; NULL stays NULL."""
-    c = _col(c)
+    c = as_column(c)
     return F.regexp_replace(
         F.translate(c, ACCENTED_LETTERS, PLAIN_LETTERS), r"\p{Mn}+", ""
     )
@@ -48,7 +48,7 @@ def normalize_text(c: Column | str) -> Column:
 def strip_white_space(c: Column | str) -> Column:
     """Strip leading and trailing Unicode white space; '' becomes NULL."""
     pattern = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+\\z"
-    return F.nullif(F.regexp_replace(_col(c), pattern, ""), F.lit(""))
+    return F.nullif(F.regexp_replace(as_column(c), pattern, ""), F.lit(""))
 
 
 def split_brand_model(c: Column | str) -> tuple[Column, Column]:
@@ -56,7 +56,7 @@ def split_brand_model(c: Column | str) -> tuple[Column, Column]:
 
     Without a slash both halves are the whole normalised value.
     """
-    c = _col(c)
+    c = as_column(c)
     before = F.substring_index(c, "/", 1)
     # instr is 0 without a slash, so the remainder is then the whole string.
     after = F.substring(c, F.instr(c, "/") + 1, F.lit(2147483647))
@@ -69,7 +69,7 @@ def resolve_import_prefix(prefix: Column | str, rest: Column | str) -> tuple[Col
     After an import marker the brand is the first word of the remainder and the
     model is what follows its first space (NULL when nothing follows).
     """
-    prefix, rest = _col(prefix), _col(rest)
+    prefix, rest = as_column(prefix), as_column(rest)
     imported = prefix.isin(*IMPORT_MARKERS)
     space = F.instr(rest, " ")
     brand = F.when(imported, F.substring_index(rest, " ", 1)).otherwise(prefix)
@@ -92,7 +92,7 @@ def rewrite_compounds(c: Column | str, rules: RuleSet | str | None = None, *, no
     name becomes its own key, and only as whole space-bounded tokens.
     """
     rules = preset(rules)
-    text = _col(c) if normalized else normalize_text(c)
+    text = as_column(c) if normalized else normalize_text(c)
     if not rules.whole_token_compounds:
         for sources, target in COMPOUND_PASSES_AS_WRITTEN:
             pattern = "|".join(_java_quote(s) for s in sources)
