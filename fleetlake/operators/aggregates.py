@@ -117,6 +117,14 @@ def fleet_by_state(cars: DataFrame) -> DataFrame:
     )
 
 
+def fleet_by_fuel_and_state(enriched_cars: DataFrame) -> DataFrame:
+    """Per month, state and fuel list: car vehicles (a NULL fuel list is the
+    group of models whose catalog names state no fuel)."""
+    return enriched_cars.groupBy("mes_referencia", "uf", "combustiveis").agg(
+        F.sum("qtd_veiculos").cast("long").alias("vehicles")
+    )
+
+
 # Age bands of the fleet, in years since manufacture: (label, lowest age).
 AGE_BANDS = (("0-3", 0), ("4-10", 4), ("11-20", 11), ("21+", 21))
 

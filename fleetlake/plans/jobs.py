@@ -228,6 +228,14 @@ def fleet_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.fleet_by_state(_layers(spark, tables_dir).cars)
 
 
+def fleet_by_fuel_and_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layers = _layers(spark, tables_dir)
+    enriched = attach_specs(
+        layers.cars, layers.specs, brand_col="marca_padrao", spec_cols=("combustiveis",), specs_rows=layers.specs_rows
+    )
+    return agg.fleet_by_fuel_and_state(enriched)
+
+
 def fleet_age_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.fleet_age_profile(_layers(spark, tables_dir).national)
 
