@@ -365,14 +365,14 @@ def ingest_fleet_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     the per-file counts written beside it."""
     files, lines = _dump(spark, tables_dir)
     dest = job_dir(spark, "ingest_fleet_dump")
-    return refresh.land_dump(files, lines, os.path.join(dest, "frota_municipio"), os.path.join(dest, "ingest_report"))
+    return refresh.land_dump(files, lines, os.path.join(dest, "fleet_landing"), os.path.join(dest, "ingest_report"))
 
 
 def reload_month(spark: SparkSession, tables_dir: str, month: str = DEFAULT_RELOAD_MONTH) -> DataFrame:
     """Lands all files into a fresh landing table, then reloads one month
     twice, as a rerun after a stop would."""
     files, lines = _dump(spark, tables_dir)
-    landing_dir = os.path.join(run_dir(spark, "reload_month"), "frota_municipio")
+    landing_dir = os.path.join(run_dir(spark, "reload_month"), "fleet_landing")
     refresh.land_dump(files, lines, landing_dir)
     refresh.reload_month(files, lines, landing_dir, month)
     return refresh.reload_month(files, lines, landing_dir, month)
@@ -390,7 +390,7 @@ def attach_brand_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flattens the latest catalog document and replaces the landed catalog."""
     docs = read_table(spark, tables_dir, "catalog_docs")
-    return refresh.land_catalog(docs, os.path.join(job_dir(spark, "ingest_catalog"), "fipe_versoes"))
+    return refresh.land_catalog(docs, os.path.join(job_dir(spark, "ingest_catalog"), "catalog_landing"))
 
 
 # Whole runs.

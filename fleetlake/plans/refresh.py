@@ -32,12 +32,12 @@ CHECKS_SCHEMA = "check_id int, check_name string, failures bigint, passed boolea
 
 # Names under which the layers are exposed to SQL.
 VIEW_NAMES = {
-    "stage_fleet": "stg_frota",
-    "stage_catalog": "stg_fipe",
-    "summarize_specs": "int_fipe_specs",
-    "select_cars": "int_frota_carros",
-    "fleet_by_municipality": "mart_frota_municipio",
-    "consolidated_mart": "mart_consolidada",
+    "stage_fleet": "staged_fleet",
+    "stage_catalog": "staged_catalog",
+    "summarize_specs": "catalog_specs",
+    "select_cars": "car_fleet",
+    "fleet_by_municipality": "municipal_mart",
+    "consolidated_mart": "consolidated_mart",
 }
 
 
@@ -68,8 +68,8 @@ def publish_marts(
     fleet), and returns both as read back."""
     spark = municipal_rows.sparkSession
     write = write_by_month if by_month else replace_table
-    municipal_dir = os.path.join(dest, "mart_frota_municipio")
-    consolidated_dir = os.path.join(dest, "mart_consolidada")
+    municipal_dir = os.path.join(dest, "municipal_mart")
+    consolidated_dir = os.path.join(dest, "consolidated_mart")
     write(municipal_rows.select(*MUNICIPAL_COLUMNS), municipal_dir)
     municipal = read_by_month(spark, municipal_dir, MUNICIPAL_SCHEMA, MUNICIPAL_COLUMNS)
     consolidated = consolidate(fleet_national(municipal), specs, specs_rows)
@@ -181,15 +181,15 @@ def monthly_refresh(files: DataFrame, lines: DataFrame, docs: DataFrame, aliases
     failing check is reported but does not alter the marts."""
     spark = files.sparkSession
     alias_lookup(aliases, rules)
-    landing = land_dump(files, lines, os.path.join(dest, "landing", "frota_municipio"), os.path.join(dest, "landing", "ingest_report"))
-    catalog = land_catalog(docs, os.path.join(dest, "landing", "fipe_versoes"))
+    landing = land_dump(files, lines, os.path.join(dest, "landing", "fleet_landing"), os.path.join(dest, "landing", "ingest_report"))
+    catalog = land_catalog(docs, os.path.join(dest, "landing", "catalog_landing"))
     layers = Layers(landing.select(*dump_src.FIELDS, "mes_referencia"), catalog, aliases, rules)
     municipal, consolidated = publish_marts(
         layers.municipal, layers.specs, os.path.join(dest, "marts"), specs_rows=layers.specs_rows
     )
     write_by_month(run_checks(municipal, consolidated), os.path.join(dest, "reports", "checks"))
     layers.release()
-    return read_by_month(spark, os.path.join(dest, "marts", "mart_consolidada"), CONSOLIDATED_SCHEMA, CONSOLIDATED_COLUMNS)
+    return read_by_month(spark, os.path.join(dest, "marts", "consolidated_mart"), CONSOLIDATED_SCHEMA, CONSOLIDATED_COLUMNS)
 
 
 def reload_month(files: DataFrame, lines: DataFrame, landing_dir: str, month: str) -> DataFrame:

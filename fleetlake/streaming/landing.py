@@ -99,7 +99,7 @@ def landing_paths(base: str) -> dict[str, str]:
     """Conventional layout of one streamed landing below ``base``."""
     return {
         "arrivals": os.path.join(base, "arrivals"),
-        "landing": os.path.join(base, "frota_municipio"),
+        "landing": os.path.join(base, "fleet_landing"),
         "report": os.path.join(base, "ingest_report"),
         "checkpoint": os.path.join(base, "_checkpoint"),
     }
