@@ -1,0 +1,18 @@
+"""Intermediate tables of a job, kept in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from fleetlake.sources.storage import run_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` once as Parquet to a new folder and returns the written table.
+
+    Later steps read the files, so nothing is computed twice and a lost
+    executor costs no more than its current tasks.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
