@@ -25,6 +25,8 @@ from fleetlake.llm.text_arrays import find_words, range_hashes, shingle_hashes,
 COUNT_BUCKETS = 1 << 18
 #: The suffix filter compares how many shingles fall into each of these parts.
 SUFFIX_PARTS = 16
+#: Ids of documents to compare in full are marked in a table of this size.
+ID_SLOTS = 1 << 22
 
 
 def _shingles(batches: Iterator[pa.RecordBatch], column: int, width: int):
@@ -74,6 +76,10 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(arrays)))
 
 
+def _slot(id_col: str):
+    return F.pmod(F.xxhash64(id_col), F.lit(ID_SLOTS))
+
+
 def _least_overlap(total, percent: int):
     """The fewest shared shingles for two sets of ``total`` shingles together."""
     return F.ceil(F.lit(percent) * total / F.lit(100 + percent))
@@ -135,12 +141,19 @@ def shingle_components(
     )
     stars = stars.where(similar_size & F.expr("a <> b")).select("a", "b").distinct()
 
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, sets in _sets(batches, 1, width, levels.value):
-            yield pa.RecordBatch.from_arrays([rows.column(0), _lists(sets)], ["node", "codes"])
+    def full_sets(slots: np.ndarray) -> DataFrame:
+        """Full sets of the documents whose id falls into one of ``slots``."""
+        wanted = np.zeros(ID_SLOTS, bool)
+        wanted[slots] = True
+        shared = docs.sparkSession.sparkContext.broadcast(wanted)
+
+        def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            kept = (batch.filter(pa.array(shared.value[batch.column(2).to_numpy()])) for batch in batches)
+            for rows, sets in _sets(kept, 1, width, levels.value):
+                yield pa.RecordBatch.from_arrays([rows.column(0), _lists(sets)], ["node", "codes"])
 
-    shared = postings.select(F.col("node").alias("doc_id")).distinct()
-    sets = stored(docs.join(shared, "doc_id", "left_semi").mapInArrow(full_sets, "node long, codes array<long>"), "shingle_full")
+        rows = docs.where("doc_id is not null").withColumn("slot", _slot("doc_id"))
+        return stored(rows.mapInArrow(build, "node long, codes array<long>"), "shingle_full")
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs that truly link; the suffix filter spares the others most full comparisons."""
@@ -148,7 +161,10 @@ def shingle_components(
         left, right = (sizes.toDF(x, f"n_{x}", f"parts_{x}") for x in "ab")
         most = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
         pairs = pairs.join(left, "a").join(right, "b")
-        pairs = pairs.where(most >= _least_overlap(F.col("n_a") + F.col("n_b"), percent)).select("a", "b")
+        pairs = stored(pairs.where(most >= _least_overlap(F.col("n_a") + F.col("n_b"), percent)).select("a", "b"), "shingle_pairs")
+        # A table of fixed size says which texts to read again, so no text is shuffled.
+        slots = pairs.select(F.explode(F.array("a", "b")).alias("node")).select(_slot("node").alias("slot")).distinct()
+        sets = full_sets(slots.toPandas()["slot"].to_numpy(np.int64))
         pairs = pairs.join(sets.toDF("a", "codes_a"), "a").join(sets.toDF("b", "codes_b"), "b")
         both = F.size(F.array_intersect("codes_a", "codes_b")).cast("long")
         union = F.size("codes_a") + F.size("codes_b") - both
