@@ -108,12 +108,12 @@ def preset(rules: RuleSet | str | None) -> RuleSet:
 def _accent_pairs() -> tuple[str, str]:
     """Latin letters with diacritics and their plain A-Z/a-z base letters.
 
-    Built by rule from Unicode decompositions over Latin-1 Supplement and Latin
-    Extended-A/B: a letter qualifies when its canonical decomposition is one
+    Built by rule from Unicode decompositions over Latin-1 Supplement, Latin
+    Extended-A/B and Latin Extended Additional: a letter qualifies when its canonical decomposition is one
     ASCII letter followed only by combining marks.
     """
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
+    for cp in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(cp)
         decomposed = unicodedata.normalize("NFD", ch)
         base, marks = decomposed[0], decomposed[1:]

@@ -146,6 +146,35 @@ def fleet_age_profile(national: DataFrame) -> DataFrame:
     )
 
 
+#: Month names as they appear in snapshot labels, in calendar order.
+MONTH_NAMES = (
+    "janeiro", "fevereiro", "marco", "abril", "maio", "junho",
+    "julho", "agosto", "setembro", "outubro", "novembro", "dezembro",
+)
+
+
+def fleet_monthly_change(national: DataFrame) -> DataFrame:
+    """Each fleet's vehicles against the latest earlier month of the mart.
+
+    Fleets that appear or vanish count 0 on the side where they are absent. The
+    first month has nothing to compare with and is left out.
+    """
+    name = F.substring_index("mes_referencia", "_", 1)
+    order = F.substring_index("mes_referencia", "_", -1).cast("int") * 12 + F.array_position(F.array(*map(F.lit, MONTH_NAMES)), name)
+    # One row per month, so its window is small however large the fleet is.
+    months = national.select("mes_referencia").distinct().withColumn("earlier", F.lag("mes_referencia").over(Window.orderBy(order)))
+    months = months.where("earlier is not null")
+    fleet = national.select("mes_referencia", "marca", "modelo_base", "ano", "qtd_veiculos")
+    now = fleet.join(months.select("mes_referencia"), "mes_referencia")
+    now = now.withColumn("vehicles", F.col("qtd_veiculos")).withColumn("previous_vehicles", F.lit(0))
+    before = fleet.withColumnRenamed("mes_referencia", "earlier").join(months, "earlier")
+    before = before.withColumn("vehicles", F.lit(0)).withColumn("previous_vehicles", F.col("qtd_veiculos"))
+    columns = ["mes_referencia", "marca", "modelo_base", "ano"]
+    both = now.select(*columns, "vehicles", "previous_vehicles").union(before.select(*columns, "vehicles", "previous_vehicles"))
+    summed = both.groupBy(*columns).agg(*(F.sum(c).cast("long").alias(c) for c in ("vehicles", "previous_vehicles")))
+    return summed.withColumn("change", F.col("vehicles") - F.col("previous_vehicles"))
+
+
 def pct_1dp(num: Column | str, den: Column | str, precision: int = 5) -> Column:
     """100 * num / den rounded to one decimal, halves away from zero, computed
     exactly in integers; NULL when den is 0 or either is NULL."""
@@ -153,8 +182,10 @@ def pct_1dp(num: Column | str, den: Column | str, precision: int = 5) -> Column:
     den = F.col(den) if isinstance(den, str) else den
     n = num.cast("decimal(38,0)")
     d = den.cast("decimal(38,0)")
-    # tenths of a percent, rounded: floor((2000|n| + |d|) / (2|d|))
-    tenths = F.floor((F.abs(n) * 2000 + F.abs(d)) / (F.abs(d) * 2))
+    # Tenths of a percent, rounded: (2000|n| + |d|) / (2|d|) without its
+    # remainder, which a division first rounded to a few decimals would lose.
+    top, bottom = F.abs(n) * 2000 + F.abs(d), F.abs(d) * 2
+    tenths = F.round((top - F.try_mod(top, bottom)) / F.nullif(bottom, F.lit(0)))
     signed = F.when((n < 0) != (d < 0), -tenths).otherwise(tenths)
     return F.when(d != 0, (signed.cast("decimal(38,0)") / 10).cast(f"decimal({precision},1)"))
 

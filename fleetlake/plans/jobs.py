@@ -25,6 +25,7 @@ from fleetlake.plans.layers import STAGED_FLEET_COLUMNS, Layers, alias_lookup
 from fleetlake.sources import catalog as catalog_src
 from fleetlake.sources import dump as dump_src
 from fleetlake.sources.aliases import alias_conflicts as find_alias_conflicts
+from fleetlake.sources.delivered import land_delivered
 from fleetlake.sources.storage import job_dir, read_table, run_dir
 
 # The official national total of cars and light commercial vehicles that the
@@ -243,11 +244,10 @@ def fleet_national(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def consolidated_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The consolidated mart, written as a table that each run replaces."""
-    dest = job_dir(spark, "consolidated_mart")
+    """The consolidated mart, written as a table of its own for each run."""
+    dest = run_dir(spark, "consolidated_mart")
     layers = _layers(spark, tables_dir)
     refresh.replace_table(layers.consolidated, dest)
-    layers.release()
     return refresh.read_by_month(spark, dest, refresh.CONSOLIDATED_SCHEMA, refresh.CONSOLIDATED_COLUMNS)
 
 
@@ -275,6 +275,17 @@ def fleet_age_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.fleet_age_profile(_layers(spark, tables_dir).national)
 
 
+def fleet_by_engine_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Car vehicles per month, brand and engine list, for displacement-mix questions."""
+    mart = _layers(spark, tables_dir).consolidated
+    return mart.groupBy("mes_referencia", "marca", "motores").agg(F.sum("qtd_veiculos").cast("long").alias("vehicles"))
+
+
+def fleet_monthly_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each brand, model and year fleet changed since the month before."""
+    return agg.fleet_monthly_change(_layers(spark, tables_dir).national)
+
+
 def top_fleets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 largest brand/model/year fleets of each month, with fuels and median power."""
     return agg.top_fleets(_layers(spark, tables_dir).consolidated, 20)
@@ -424,10 +435,17 @@ def ingest_fleet_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lands every dump file into a landing table partitioned by month, with
     the per-file counts written beside it."""
     files, lines = _dump(spark, tables_dir)
-    dest = job_dir(spark, "ingest_fleet_dump")
+    dest = run_dir(spark, "ingest_fleet_dump")
     return refresh.land_dump(files, lines, os.path.join(dest, "fleet_landing"), os.path.join(dest, "ingest_report"))
 
 
+def load_delivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lands delivered dump files, plain or zipped, from their bytes."""
+    dest = run_dir(spark, "load_delivered_files")
+    deliveries = read_table(spark, tables_dir, "dump_deliveries")
+    return land_delivered(deliveries, os.path.join(dest, "landing"), os.path.join(dest, "report"))
+
+
 def reload_month(spark: SparkSession, tables_dir: str, month: str = DEFAULT_RELOAD_MONTH) -> DataFrame:
     """Lands all files into a fresh landing table, then reloads one month
     twice, as a rerun after a stop would."""
@@ -476,5 +494,5 @@ def monthly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         lines,
         read_table(spark, tables_dir, "catalog_docs"),
         read_table(spark, tables_dir, "brand_aliases"),
-        job_dir(spark, "monthly_refresh"),
+        run_dir(spark, "monthly_refresh"),
     )

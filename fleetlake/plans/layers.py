@@ -27,6 +27,7 @@ from fleetlake.functions.text import model_base, normalize_text, resolve_import_
 from fleetlake.operators import aggregates as agg
 from fleetlake.operators.joins import enrich_specs, map_brand_aliases, small_side, whitelist_filter
 from fleetlake.sources.aliases import load_brand_aliases
+from fleetlake.sources.storage import stored
 
 STAGED_FLEET_COLUMNS = (
     "uf",
@@ -75,19 +76,16 @@ def parse_spellings(spellings: DataFrame, lookup: DataFrame, rules: RuleSet | st
     )
 
 
-def spelling_dictionary(fleet: DataFrame, aliases: DataFrame, rules: RuleSet | str | None = None) -> DataFrame:
-    """Every distinct brand/model spelling of the fleet, parsed once, and its
-    row count.
+def spelling_dictionary(fleet: DataFrame, aliases: DataFrame, rules: RuleSet | str | None = None) -> tuple[DataFrame, int]:
+    """Every distinct brand/model spelling of the fleet, parsed once, and their number.
 
     Spellings repeat heavily (thousands of spellings per million rows), so the
     text rules run on the distinct values only: the distinct is combined on
-    the map side and parsed. The result is cached and counted in one job; the
-    cache is a leaf of every plan that reads it, which keeps the long text
-    expressions out of the fleet's query plan, and a lost block is recomputed
-    from the short lineage (scan, distinct, parse).
+    the map side and parsed. The result is a table of its own for each run,
+    which keeps the long text expressions out of the fleet's query plan.
     """
     spellings = fleet.select("marca_modelo").where(F.col("marca_modelo").isNotNull()).distinct()
-    dictionary = parse_spellings(spellings, alias_lookup(aliases, rules), rules).persist()
+    dictionary = stored(parse_spellings(spellings, alias_lookup(aliases, rules), rules), "spellings")
     return dictionary, dictionary.count()
 
 
@@ -154,7 +152,7 @@ def consolidate(national: DataFrame, specs: DataFrame, specs_rows: int | None =
 class Layers:
     """All layers of one run over the three input tables, built lazily.
 
-    The summarised catalog is computed once, cached and counted, and reused
+    The summarised catalog is computed once, stored and counted, and reused
     by the whitelist and the spec join (one key row per spec row, so one count
     sizes both broadcasts); the fleet layers stay lazy so each job plans only
     the part it needs.
@@ -166,18 +164,6 @@ class Layers:
         self.versions = versions
         self.aliases = aliases
         self._cache = {}
-        self._dictionaries = []
-
-    def release(self) -> None:
-        """Drops the cached catalog summary and spelling dictionaries; call it
-        once every DataFrame built from these layers has been written."""
-        specs = self._cache.get("specs")
-        if specs is not None:
-            specs.unpersist()
-        for dictionary in self._dictionaries:
-            dictionary.unpersist()
-        self._dictionaries.clear()
-        self._cache.clear()
 
     def _memo(self, name, build):
         if name not in self._cache:
@@ -190,7 +176,6 @@ class Layers:
 
     def _stage_fleet(self) -> DataFrame:
         dictionary, n_spellings = spelling_dictionary(self.fleet, self.aliases, self.rules)
-        self._dictionaries.append(dictionary)
         return join_spellings(self.fleet, dictionary, n_spellings)
 
     @property
@@ -199,7 +184,7 @@ class Layers:
 
     @property
     def specs(self) -> DataFrame:
-        return self._memo("specs", lambda: agg.summarize_specs(self.stage_catalog).persist())
+        return self._memo("specs", lambda: stored(agg.summarize_specs(self.stage_catalog), "specs"))
 
     @property
     def specs_rows(self) -> int:
@@ -228,11 +213,12 @@ class Layers:
         return self._memo("national", lambda: agg.fleet_national(self.cars, brand_col="marca_padrao"))
 
     def marts(self) -> tuple[DataFrame, DataFrame]:
-        """Municipal and consolidated marts for jobs that need both: the
-        national sums come from the municipal mart, so the plan holds one
-        fleet scan and Spark reuses its exchange for both marts."""
-        national = agg.fleet_national(self.municipal)
-        return self.municipal, self._memo("consolidated_via_municipal", lambda: consolidate(national, self.specs, self.specs_rows))
+        """Municipal and consolidated marts for jobs that need both. The
+        municipal mart is stored and the national sums come from it, so the
+        fleet is scanned once however often the marts are read."""
+        municipal = self._memo("stored_municipal", lambda: stored(self.municipal, "municipal"))
+        national = agg.fleet_national(municipal)
+        return municipal, self._memo("consolidated_via_municipal", lambda: consolidate(national, self.specs, self.specs_rows))
 
     @property
     def consolidated(self) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Writes are Parquet tables under a destination folder. Marts and the landing
 table are partitioned by month and written with dynamic partition overwrite,
-so a rerun replaces exactly the months it loads and leaves the others alone.
+so a rerun replaces exactly the months it loads, also those that end up
+empty, and leaves the others alone.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from fleetlake.operators.quality import run_checks
 from fleetlake.plans.layers import CONSOLIDATED_COLUMNS, Layers, alias_lookup, consolidate, filter_valid_rows
 from fleetlake.sources import catalog as catalog_src
 from fleetlake.sources import dump as dump_src
+from fleetlake.sources.storage import replace_months
 
 MUNICIPAL_COLUMNS = ("marca", "modelo_base", "ano", "uf", "municipio", "qtd_veiculos", "mes_referencia")
 MUNICIPAL_SCHEMA = (
@@ -41,16 +43,6 @@ VIEW_NAMES = {
 }
 
 
-def write_by_month(df: DataFrame, dest: str) -> None:
-    """Writes ``df`` partitioned by month, replacing only its months."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("mes_referencia")
-        .parquet(dest)
-    )
-
-
 def read_by_month(spark: SparkSession, dest: str, schema: str, columns) -> DataFrame:
     return spark.read.schema(schema).parquet(dest).select(*columns)
 
@@ -61,15 +53,19 @@ def replace_table(df: DataFrame, dest: str) -> None:
 
 
 def publish_marts(
-    municipal_rows: DataFrame, specs: DataFrame, dest: str, *, by_month: bool = True, specs_rows: int | None = None
+    municipal_rows: DataFrame, specs: DataFrame, dest: str, *, months: list[str] | None = None, specs_rows: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Writes the municipal mart, then the consolidated mart from the stored
     municipal one (reusing the finer aggregate instead of re-reading the
-    fleet), and returns both as read back."""
+    fleet), and returns both as read back. With ``months``, only those months
+    are replaced, else the whole tables."""
     spark = municipal_rows.sparkSession
-    write = write_by_month if by_month else replace_table
     municipal_dir = os.path.join(dest, "municipal_mart")
     consolidated_dir = os.path.join(dest, "consolidated_mart")
+
+    def write(df: DataFrame, to: str) -> None:
+        replace_table(df, to) if months is None else replace_months(df, months, to)
+
     write(municipal_rows.select(*MUNICIPAL_COLUMNS), municipal_dir)
     municipal = read_by_month(spark, municipal_dir, MUNICIPAL_SCHEMA, MUNICIPAL_COLUMNS)
     consolidated = consolidate(fleet_national(municipal), specs, specs_rows)
@@ -98,7 +94,7 @@ def publish_layers(layers: Layers, dest: str) -> DataFrame:
     catalog) and exposes the other layers as views. Returns one row per
     published object: layer, SQL name, kind and location."""
     spark = layers.fleet.sparkSession
-    municipal, consolidated = publish_marts(layers.municipal, layers.specs, dest, by_month=False, specs_rows=layers.specs_rows)
+    municipal, consolidated = publish_marts(layers.municipal, layers.specs, dest, specs_rows=layers.specs_rows)
     views = expose_layers(layers, municipal, consolidated)
     rows = []
     for layer, name in views.items():
@@ -131,7 +127,7 @@ def transform_marts(layers: Layers, dest: str) -> DataFrame:
     keys_rows = layers.specs_rows
     cars = whitelist_filter(filter_valid_rows(staged), layers.catalog_keys, keys_rows=keys_rows).observe(cars_obs, *metrics)
     municipal, consolidated = publish_marts(
-        fleet_by_municipality(cars), layers.specs, dest, by_month=False, specs_rows=keys_rows
+        fleet_by_municipality(cars), layers.specs, dest, specs_rows=keys_rows
     )
     expose_layers(layers, municipal, consolidated)
 
@@ -153,17 +149,22 @@ def transform_marts(layers: Layers, dest: str) -> DataFrame:
     )
 
 
+def months_of(files: DataFrame) -> list[str]:
+    """The months of a list of files: one value per monthly delivery."""
+    return sorted(row[0] for row in files.select("mes_referencia").distinct().collect())
+
+
 def land_dump(files: DataFrame, lines: DataFrame, landing_dir: str, report_dir: str | None = None) -> DataFrame:
     """Lands the listed files' records (replacing their months only) and, when
     asked, writes the per-file line, landed and dropped counts. The lines are
     split once; the counts come from the landing table read back."""
+    loaded = months_of(files)
     parsed = dump_src.parse_landing(lines, files)
-    dump_src.write_landing(dump_src.landing_records(parsed), landing_dir)
+    dump_src.write_landing(dump_src.landing_records(parsed), landing_dir, loaded)
     landing = dump_src.read_landing(files.sparkSession, landing_dir)
     if report_dir:
-        months = files.select("mes_referencia").distinct()
-        landed = landing.join(months, "mes_referencia", "left_semi").select("file_id")
-        write_by_month(dump_src.counts_from_landing(lines, files, landed), report_dir)
+        landed = landing.where(F.col("mes_referencia").isin(loaded)).select("file_id")
+        replace_months(dump_src.counts_from_landing(lines, files, landed), loaded, report_dir)
     return landing
 
 
@@ -175,20 +176,22 @@ def land_catalog(docs: DataFrame, dest: str) -> DataFrame:
 
 
 def monthly_refresh(files: DataFrame, lines: DataFrame, docs: DataFrame, aliases: DataFrame, dest: str, rules=None) -> DataFrame:
-    """One full run: land all dump files and the catalog, build the layers,
-    write both marts and the ten-check report, and return the consolidated
-    mart. Conflicting aliases fail the run before anything is written; a
+    """One full run: land all dump files and the catalog, build the layers of
+    the months being loaded, write both marts and the ten-check report, and
+    return the consolidated mart. Conflicting aliases fail the run before anything is written; a
     failing check is reported but does not alter the marts."""
     spark = files.sparkSession
     alias_lookup(aliases, rules)
     landing = land_dump(files, lines, os.path.join(dest, "landing", "fleet_landing"), os.path.join(dest, "landing", "ingest_report"))
     catalog = land_catalog(docs, os.path.join(dest, "landing", "catalog_landing"))
-    layers = Layers(landing.select(*dump_src.FIELDS, "mes_referencia"), catalog, aliases, rules)
+    months = months_of(files)
+    fleet = landing.where(F.col("mes_referencia").isin(months))
+    layers = Layers(fleet.select(*dump_src.FIELDS, "mes_referencia"), catalog, aliases, rules)
     municipal, consolidated = publish_marts(
-        layers.municipal, layers.specs, os.path.join(dest, "marts"), specs_rows=layers.specs_rows
+        layers.municipal, layers.specs, os.path.join(dest, "marts"), months=months, specs_rows=layers.specs_rows
     )
-    write_by_month(run_checks(municipal, consolidated), os.path.join(dest, "reports", "checks"))
-    layers.release()
+    loaded = (mart.where(F.col("mes_referencia").isin(months)) for mart in (municipal, consolidated))
+    replace_months(run_checks(*loaded), months, os.path.join(dest, "reports", "checks"))
     return read_by_month(spark, os.path.join(dest, "marts", "consolidated_mart"), CONSOLIDATED_SCHEMA, CONSOLIDATED_COLUMNS)
 
 

@@ -11,20 +11,23 @@ no Python, split across the executors by the scan.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.text import strip_white_space
 from fleetlake.operators.joins import join_small
+from fleetlake.sources.storage import replace_months
 
 FIELDS = ("uf", "municipio", "marca_modelo", "ano_fabricacao", "qtd_veiculos")
 LANDING_COLUMNS = ("file_id", "line_no", *FIELDS, "mes_referencia")
 
 # A field is either wholly quoted (ending right before ';' or the end of the
 # line) or any run without ';'. Each match starts at its leading ';', so the
-# line is prefixed with one.
-_FIELD = r';("(?:[^"]|"")*"(?=;|\z)|[^;]*)'
-_QUOTED = r'^"(?:[^"]|"")*"\z'
+# line is prefixed with one. Possessive quantifiers keep long fields off the stack.
+_FIELD = r';("[^"]*+(?:""[^"]*+)*+"(?=;|\z)|[^;]*)'
+_QUOTED = r'^"[^"]*+(?:""[^"]*+)*+"\z'
 
 
 def line_body(line: Column) -> Column:
@@ -46,7 +49,7 @@ def split_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     # An empty line has no fields at all, so every field is absent (NULL).
     tokens = F.when(body != "", F.regexp_extract_all(F.concat(F.lit(";"), body), F.lit(_FIELD), F.lit(1)))
     staged = lines.withColumn("_tokens", tokens).withColumn(
-        "n_fields", F.coalesce(F.size("_tokens"), F.lit(0)).cast("int")
+        "n_fields", F.when(F.col("_tokens").isNull(), 0).otherwise(F.size("_tokens")).cast("int")
     )
     fields = [
         _unquote(F.try_element_at(F.col("_tokens"), F.lit(i + 1))).alias(name)
@@ -159,16 +162,11 @@ def counts_from_landing(lines: DataFrame, files: DataFrame, landed: DataFrame) -
     )
 
 
-def write_landing(records: DataFrame, dest: str) -> None:
-    """Writes landed records partitioned by month, replacing only the months
-    present in ``records`` and leaving the others as they are."""
-    (
-        records.select(*LANDING_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("mes_referencia")
-        .parquet(dest)
-    )
+def write_landing(records: DataFrame, dest: str, months: Iterable[str] = ()) -> None:
+    """Writes landed records partitioned by month. Replaces the months present
+    in ``records`` and those of ``months``, which may end up empty; the others
+    stay as they are."""
+    replace_months(records.select(*LANDING_COLUMNS), months, dest)
 
 
 def land_fleet(records: DataFrame, month: str, dest: str) -> None:
@@ -176,7 +174,7 @@ def land_fleet(records: DataFrame, month: str, dest: str) -> None:
     line_no and the five fields) and replaces that month in the landing table
     at ``dest``; other months stay as they are."""
     stamped = records.drop("mes_referencia").withColumn("mes_referencia", F.lit(month))
-    write_landing(stamped, dest)
+    write_landing(stamped, dest, [month])
 
 
 def read_dump_text(spark, path: str) -> DataFrame:

@@ -8,10 +8,13 @@ tables and lineage cuts go under the shared folder the cluster names in
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -50,3 +53,32 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used, for jobs whose output must start empty."""
     return job_dir(spark, job, uuid.uuid4().hex)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` once as Parquet to a new folder and returns the written table.
+
+    Later steps read the files, so nothing is computed twice, no earlier run's
+    rows are reused, and a lost executor costs no more than its current tasks.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _partition_folder(month: str) -> str:
+    """The folder Spark gives a month's partition, special characters escaped."""
+    return "mes_referencia=" + re.sub(r"[\x00-\x1f\x7f\"#%'*/:=?\\{\[\]^]", lambda m: f"%{ord(m[0]):02X}", month)
+
+
+def replace_months(df: DataFrame, months: Iterable[str], dest: str) -> None:
+    """Replaces ``months`` in the table at ``dest``, partitioned by month.
+
+    Other months stay as they are. A month without rows in ``df`` ends up
+    empty: the partition writer skips it, so it is overwritten on its own.
+    """
+    seen = Observation()
+    written = df.observe(seen, F.collect_set("mes_referencia").alias("months"))
+    written.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("mes_referencia").parquet(dest)
+    for month in sorted(set(months) - set(seen.get["months"])):
+        df.drop("mes_referencia").limit(0).write.mode("overwrite").parquet(os.path.join(dest, _partition_folder(month)))

@@ -1,14 +1,13 @@
 """Landing dump files as they arrive, with Structured Streaming.
 
-Each arriving dump file is one Parquet file of its numbered lines
+Each dump file arrives as one or more Parquet files of its numbered lines
 ``(file_id, line_no, line)`` dropped into an arrivals folder. A file-source
-stream picks arrivals up oldest first; every micro-batch parses its files
+stream picks arrivals up oldest first; every micro-batch parses its lines
 exactly as the batch landing does and writes them into the landing table,
-partitioned by month and file. The write replaces exactly the (month, file)
-partitions of the batch, so a batch replayed after a restart from the
-checkpoint rewrites the same partitions instead of adding rows: each file is
-landed once. A late file of an earlier month simply lands in its own month.
-The per-file line, landed and dropped counts are written the same way.
+partitioned by month and batch. Parts of one dump file add up, while a batch
+replayed after a restart from the checkpoint rewrites its own partitions
+instead of adding rows. A late file of an earlier month lands in its own
+month, however old it is. Line counts are written the same way.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlake.sources import dump as dump_src
 
@@ -27,17 +27,19 @@ LANDING_SCHEMA = (
 REPORT_SCHEMA = "file_id bigint, mes_referencia string, n_lines bigint, landed bigint, dropped bigint"
 
 
-def _write_partitions(df: DataFrame, dest: str) -> None:
+def _write_batch(df: DataFrame, batch_id: int, dest: str) -> None:
+    """Replaces what an earlier run of the same batch wrote, and nothing else."""
     (
-        df.write.mode("overwrite")
+        df.withColumn("batch_id", F.lit(batch_id))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("mes_referencia", "file_id")
+        .partitionBy("mes_referencia", "batch_id")
         .parquet(dest)
     )
 
 
-def land_batch(lines: DataFrame, files: DataFrame, landing_dir: str, report_dir: str) -> None:
-    """Lands one micro-batch of whole files and writes their counts.
+def land_batch(lines: DataFrame, files: DataFrame, landing_dir: str, report_dir: str, batch_id: int) -> None:
+    """Lands one micro-batch and writes the counts of its lines.
 
     The batch is split once and cached for its two writes; a micro-batch is a
     bounded number of arrival files, so the cache is bounded too.
@@ -45,9 +47,9 @@ def land_batch(lines: DataFrame, files: DataFrame, landing_dir: str, report_dir:
     parsed = dump_src.parse_landing(lines, files).persist()
     try:
         records = dump_src.landing_records(parsed)
-        _write_partitions(records, landing_dir)
+        _write_batch(records, batch_id, landing_dir)
         batch_files = files.join(lines.select("file_id").distinct(), "file_id", "left_semi")
-        _write_partitions(dump_src.counts_from_landing(lines, batch_files, records.select("file_id")), report_dir)
+        _write_batch(dump_src.counts_from_landing(lines, batch_files, records.select("file_id")), batch_id, report_dir)
     finally:
         parsed.unpersist()
 
@@ -72,12 +74,13 @@ def start_landing_stream(
     arrivals = (
         spark.readStream.schema(LINES_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", "36500d")  # the default skips files a week older than the newest
         .parquet(arrivals_dir)
     )
     months = files.select("file_id", "mes_referencia")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        land_batch(batch, months, landing_dir, report_dir)
+        land_batch(batch, months, landing_dir, report_dir, batch_id)
 
     writer = arrivals.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -90,9 +93,9 @@ def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def read_report(spark: SparkSession, report_dir: str) -> DataFrame:
-    return spark.read.schema(REPORT_SCHEMA).parquet(report_dir).select(
-        "file_id", "mes_referencia", "n_lines", "landed", "dropped"
-    )
+    """Per dump file, its lines, landed records and dropped lines over all parts."""
+    counts = spark.read.schema(REPORT_SCHEMA).parquet(report_dir).groupBy("file_id", "mes_referencia")
+    return counts.agg(*(F.sum(c).alias(c) for c in ("n_lines", "landed", "dropped")))
 
 
 def landing_paths(base: str) -> dict[str, str]:

@@ -64,13 +64,14 @@ def test_unmatched_ranks_are_a_permutation(spark, data_dir):
     assert first.vehicles == df.agg(F.max("vehicles")).first()[0]
 
 
-def test_refresh_writes_the_ingest_report(spark, data_dir):
+def test_refresh_writes_the_ingest_report(spark, data_dir, tmp_path):
     from compare import compare, duckdb_tables
-    from fleetlake.plans import sql
-    from fleetlake.sources.storage import job_dir
+    from fleetlake.plans import refresh, sql
+    from fleetlake.sources.storage import read_table
 
     path = os.path.join(data_dir, "sf0.001")
-    jobs.monthly_refresh(spark, path).count()
-    report = spark.read.parquet(os.path.join(job_dir(spark, "monthly_refresh"), "landing", "ingest_report"))
+    tables = (read_table(spark, path, name) for name in ("dump_files", "dump_lines", "catalog_docs", "brand_aliases"))
+    refresh.monthly_refresh(*tables, str(tmp_path)).count()
+    report = spark.read.parquet(str(tmp_path / "landing" / "ingest_report"))
     columns = ["file_id", "mes_referencia", "n_lines", "landed", "dropped"]
     assert compare(report.select(columns), duckdb_tables(path), sql.INGEST_REPORT) == []
