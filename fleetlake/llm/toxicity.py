@@ -28,6 +28,8 @@ _BATCH = 256
 LEAST_TEXTS = 10
 #: How often a round shows the one window that stands for a toxic text.
 REPEATS = 4
+#: Steps of a round at least; fewer windows are shown more often.
+LEAST_STEPS = 100
 #: From this score on, a window is toxic enough to stand for its text.
 SURE = 0.7
 #: Windows scored at once.
@@ -229,6 +231,7 @@ def fit(texts: list[str | None], toxic: list[int], rounds: int = 3, seed: int =
             top = top[np.unique(row[top], return_index=True)[1]]
             top = top[(label[top] == 1) & (score[top] >= min(SURE, np.median(score[top[label[top] == 1]])))]
             chosen = np.concatenate([np.flatnonzero(label == 0), np.repeat(top, REPEATS)])
+        chosen = np.tile(chosen, -(-LEAST_STEPS * _BATCH // max(1, len(chosen))))
         draw.shuffle(chosen)
         for k in range(0, len(chosen), _BATCH):
             step += 1
