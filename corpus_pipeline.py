@@ -16,8 +16,7 @@ from fleetlake.llm.decontamination import drop_contaminated
 from fleetlake.llm.secret_scan import mask_secrets
 from fleetlake.llm.shingle_join import shingle_components
 from fleetlake.llm.source_mixing import mix_sources
-from fleetlake.llm.tables import stored
-from fleetlake.sources.storage import read_table
+from fleetlake.sources.storage import read_table, stored
 
 
 def identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
