@@ -22,9 +22,13 @@ from fleetlake.llm.text_arrays import find_words, range_hashes, shingle_hashes,
 
 #: Shingle counts are kept per hash bucket: a table of fixed size, however
 #: large the corpus. Any order gives right results; counts make it a fast one.
-COUNT_BUCKETS = 1 << 18
+COUNT_BUCKETS = 1 << 22
+#: Buckets counted less often than this are as good as unique.
+LEAST_COMMON = 8
+#: Shingles a task looks through at once for those that recur.
+COUNTED_AT_ONCE = 1 << 22
 #: The suffix filter compares how many shingles fall into each of these parts.
-SUFFIX_PARTS = 16
+SUFFIX_PARTS = 128
 #: Ids of documents to compare in full are marked in a table of this size.
 ID_SLOTS = 1 << 22
 
@@ -38,46 +42,66 @@ def _shingles(batches: Iterator[pa.RecordBatch], column: int, width: int):
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(8)).astype(np.int64) & (COUNT_BUCKETS - 1)
+    return (hashes >> np.uint64(9)).astype(np.int64) & (COUNT_BUCKETS - 1)
 
 
-def shingle_levels(text: DataFrame, width: int) -> np.ndarray:
-    """How common the shingles of each hash bucket are over all texts, as a
-    logarithmic level from 0 to 255."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNT_BUCKETS, np.int64)
-        for _, hashes, _ in _shingles(batches, 0, width):
-            total += np.bincount(_bucket(hashes), minlength=COUNT_BUCKETS)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
-
-    counts = text.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    levels = np.zeros(COUNT_BUCKETS, np.uint64)
-    levels[counts["bucket"]] = np.minimum(255, 4 * np.log2(counts["n"].astype("float64")))
-    return levels
-
-
-def _sets(batches: Iterator[pa.RecordBatch], column: int, width: int, levels: np.ndarray):
+def _sets(batches: Iterator[pa.RecordBatch], column: int, width: int, levels: np.ndarray | None = None):
     """Each text's set: distinct 63-bit shingle codes, led by their level, so
     that sorting puts the rarest first."""
     for rows, hashes, count in _shingles(batches, column, width):
-        codes = (levels[_bucket(hashes)] << np.uint64(55) | hashes >> np.uint64(9)).astype(np.int64)
+        codes = hashes >> np.uint64(9)
+        if levels is not None:
+            codes |= levels[_bucket(hashes)].astype(np.uint64) << np.uint64(55)
         ends = np.cumsum(count)
         found = []
         for start, end in zip(ends - count, ends, strict=True):
-            one = np.sort(codes[start:end])
+            one = np.sort(codes[start:end].astype(np.int64))
             found.append(one[np.concatenate([[True], one[1:] != one[:-1]])] if end > start else one)
         yield rows, found
 
 
+def shingle_levels(text: DataFrame, width: int) -> np.ndarray:
+    """How common the shingles of each hash bucket are among different texts,
+    as a logarithmic level from 0 to 255.
+
+    Only shingles that recur within some millions of neighbouring ones count.
+    Those of a widespread passage soon do, while the many that occur once in
+    the corpus would fill every bucket and hide the difference.
+    """
+
+    def recurring(sets: dict[bytes, np.ndarray]) -> np.ndarray:
+        codes, n = np.unique(np.concatenate(list(sets.values())), return_counts=True)
+        return np.bincount(_bucket(codes[n > 1].astype(np.uint64) << np.uint64(9)), n[n > 1], COUNT_BUCKETS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, held, size = np.zeros(COUNT_BUCKETS), {}, 0
+        for _, found in _sets(batches, 0, width):
+            # Copies are compared once, so they do not make their shingles common.
+            held |= {one[:8].tobytes() + len(one).to_bytes(8): one for one in found if len(one)}
+            size += sum(map(len, found))
+            if size >= COUNTED_AT_ONCE:
+                total += recurring(held)
+                held, size = {}, 0
+        if held:
+            total += recurring(held)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used].astype(np.int64))], ["bucket", "n"])
+
+    counts = text.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COMMON)
+    level = F.least(F.lit(255), F.floor(4 * F.log2("n"))).cast("short").alias("level")
+    found = counts.select(F.col("bucket").cast("int"), level).toArrow()
+    levels = np.zeros(COUNT_BUCKETS, np.uint8)
+    levels[found["bucket"]] = found["level"]
+    return levels
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(x) for x in arrays])])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(arrays)))
 
 
 def _slot(id_col: str):
-    return F.pmod(F.xxhash64(id_col), F.lit(ID_SLOTS))
+    return F.pmod(F.xxhash64(id_col), F.lit(ID_SLOTS)).cast("int")
 
 
 def _least_overlap(total, percent: int):
@@ -164,7 +188,7 @@ def shingle_components(
         pairs = stored(pairs.where(most >= _least_overlap(F.col("n_a") + F.col("n_b"), percent)).select("a", "b"), "shingle_pairs")
         # A table of fixed size says which texts to read again, so no text is shuffled.
         slots = pairs.select(F.explode(F.array("a", "b")).alias("node")).select(_slot("node").alias("slot")).distinct()
-        sets = full_sets(slots.toPandas()["slot"].to_numpy(np.int64))
+        sets = full_sets(slots.toArrow()["slot"].to_numpy())
         pairs = pairs.join(sets.toDF("a", "codes_a"), "a").join(sets.toDF("b", "codes_b"), "b")
         both = F.size(F.array_intersect("codes_a", "codes_b")).cast("long")
         union = F.size("codes_a") + F.size("codes_b") - both
@@ -179,13 +203,13 @@ def shingle_components(
     mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     placed = stored(placed.join(mixed.select("token"), "token", "left_semi"), "shingle_open")
     left, right = (placed.select("token", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "n", "pos", "component"))) for x in "ab")
+    # The first shingle two sets share leaves enough behind it in both, if they are similar.
+    left_over = F.least(F.expr("n_a - pos_a"), F.expr("n_b - pos_b"))
     rest = (
         left.join(right, "token")
-        .where((F.col("component_a") < F.col("component_b")) & similar_size)
-        .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_a", "n_b")
-        .agg(F.min("pos_a").alias("pos_a"), F.min("pos_b").alias("pos_b"))
-        .where(F.least(F.expr("n_a - pos_a"), F.expr("n_b - pos_b")) >= _least_overlap(F.col("n_a") + F.col("n_b"), percent))
-        .select("a", "b")
+        .where((F.col("component_a") < F.col("component_b")) & similar_size & (left_over >= _least_overlap(F.col("n_a") + F.col("n_b"), percent)))
+        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+        .distinct()
     )
     tried = stars.select("a", "b")
     more = verified(rest.join(tried, ["a", "b"], "left_anti"))
