@@ -40,9 +40,11 @@ def text_of(draw, words, most):
 def test_near_duplicates_match_brute_force(spark):
     draw = random.Random(1)
     words = [f"w{i}" for i in range(60)]
+    # A third of the texts open with the same passage, so some are similar through it alone.
+    passage = draw.choices(words, k=60)
     rows = []
     for i in range(60):
-        base = draw.choices(words, k=draw.randint(1, 80))
+        base = passage * (i % 3 == 0) + draw.choices(words, k=draw.randint(1, 80))
         for _ in range(draw.randint(1, 6)):
             copy = list(base)
             for _ in range(draw.randint(0, 2)):
