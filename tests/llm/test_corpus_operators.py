@@ -189,6 +189,29 @@ def test_licences_and_quality(spark):
     assert [kth_largest(numbers, "x", k) for k in (1, 40, 99, 100)] == [ordered[0], ordered[39], ordered[98], None]
 
 
+def test_licence_notices_inside_longer_texts(spark):
+    filler = "Some other words stand here. " * 30
+    bsd = """Copyright (c) 2020, Example. All rights reserved.
+
+    Redistribution and use in source and binary forms, with or without
+    modification, are permitted provided that the following conditions are met:
+
+    1. Redistributions of source code must retain the above copyright notice, this
+       list of conditions and the following disclaimer.
+    """
+    share_alike = "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."
+    rows = [
+        (1, "This project is released under the MIT License."),
+        (2, f"{filler}It is licensed under the Apache License, Version 2.0. {filler}"),
+        (3, bsd),
+        (4, filler + share_alike + filler),
+        (5, f"{filler}All the rights are reserved to the software license."),
+        (6, "rights reserved"),
+    ]
+    found = {(r.doc_id, r.license) for r in find_licenses(docs(spark, rows)).collect()}
+    assert found == {(1, "MIT"), (2, "Apache-2.0"), (3, "BSD-3-Clause"), (3, "All-Rights-Reserved"), (4, "CC-BY-SA-4.0")}
+
+
 def test_empty_tables(spark):
     empty = docs(spark, []).where(F.lit(False))
     benchmark = spark.createDataFrame([], "item_id long, text string")
