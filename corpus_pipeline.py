@@ -19,16 +19,27 @@ from fleetlake.llm.source_mixing import mix_sources
 from fleetlake.sources.storage import read_table, stored
 
 
+#: Tells rows apart within a stage, as ids may be missing or repeated.
+ROW_KEY = "_row_key"
+
+
+def keyed(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a key for each row, written once so that every reader sees the same keys."""
+    return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), name)
+
+
 def identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps documents whose language can be told."""
     return language_id.keep_identified(docs, language_id.train(docs))
 
 
 def distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document, that with the smallest id, of each group of near duplicates."""
-    groups = shingle_components(docs)
-    spare = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.join(spare, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one row, that with the smallest id, of each group of near duplicates."""
+    rows = keyed(docs, "distinct_rows")
+    groups = shingle_components(rows, ROW_KEY).select(F.col("doc_id").alias(ROW_KEY), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY)
+    first = groups.join(rows.select(ROW_KEY, "doc_id"), ROW_KEY).groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select(f"first.{ROW_KEY}"), ROW_KEY, "left_semi").select(docs.columns)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,8 +54,9 @@ def masked(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Draws the mix: documents with at least one copy, and how many."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies", "taken")
-    return docs.join(copies, "doc_id")
+    rows = keyed(docs, "mixed_rows")
+    copies = mix_sources(rows, row_col=ROW_KEY).where("copies > 0").select(F.col("row_key").alias(ROW_KEY), "copies", "taken")
+    return rows.join(copies, ROW_KEY).select(*docs.columns, "copies", "taken")
 
 
 STAGES = [

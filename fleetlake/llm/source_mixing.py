@@ -114,6 +114,7 @@ def mix_sources(
     weights: Sequence[float] = (3, 1, 2),
     share: float = 1.5,
     most: float = 2.0,
+    row_col: str | None = None,
 ) -> DataFrame:
     """Draws how often each document enters a mix with target source weights.
 
@@ -123,13 +124,21 @@ def mix_sources(
     copies. The same rows give the same mix on every run.
 
     A null text has size 0, a null source is a source of its own, null and
-    repeated ids are separate rows, and an empty table gives an empty mix.
+    repeated ids are separate rows, and an empty table gives an empty mix. To
+    tell such rows apart, name a column of unique whole numbers as ``row_col``;
+    it comes back as ``row_key``.
     """
-    named = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), F.col(text_col).alias("text"))
-    sized = stored(count_words(named, ["doc_id", "source"], "text", "size"), "mix_sizes")
+    key = ["row_key"] if row_col else []
+    named = docs.select(
+        F.col(id_col).alias("doc_id"),
+        F.col(source_col).alias("source"),
+        *(F.col(row_col).cast("long").alias(k) for k in key),
+        F.col(text_col).alias("text"),
+    )
+    sized = stored(count_words(named, ["doc_id", "source", *key], "text", "size"), "mix_sizes")
     targets = source_targets(sized, weights, share, most)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    columns = ["doc_id", "source", "size", "source_size", "source_rows", "target", "whole", "fraction"]
+    columns = ["doc_id", "source", "size", "source_size", "source_rows", "target", "whole", "fraction", *key]
     rows = (
         sized.join(targets, sized["source"].eqNullSafe(targets["source"]))
         .drop(targets["source"])
@@ -141,11 +150,12 @@ def mix_sources(
     id_type = sized.schema["doc_id"].dataType.simpleString()
     source_type = sized.schema["source"].dataType.simpleString()
     schema = f"doc_id {id_type}, source {source_type}, size long, source_size long, source_rows long, target double, whole long, fraction double"
+    schema += "".join(f", {k} long" for k in key)
 
     def drawing(last: bool):
         def draw(block: pd.DataFrame) -> pd.DataFrame:
             # From large to small, so that the documents left open are small ones.
-            block = block.sort_values(["size", "doc_id"], ascending=False, kind="stable", ignore_index=True)
+            block = block.sort_values(["size", "doc_id", *key], ascending=False, kind="stable", ignore_index=True)
             sizes = block["size"].to_numpy(float)
             values = balance(block["fraction"].to_numpy(float), sizes, int(sizes.sum()) + len(sizes))
             block["fraction"] = land(values, sizes) if last else values
@@ -172,5 +182,5 @@ def mix_sources(
         mixed = mixed.union(more)
     copies = (F.col("whole") + F.round("fraction")).cast("long")
     return mixed.select(
-        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
+        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"), *key
     )

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleetlake.llm import language_id, toxicity
 from fleetlake.llm.decontamination import benchmark_matches, drop_contaminated, tile
 from fleetlake.llm.license_scan import find_licenses
@@ -212,6 +213,22 @@ def test_licence_notices_inside_longer_texts(spark):
     assert found == {(1, "MIT"), (2, "Apache-2.0"), (3, "BSD-3-Clause"), (3, "All-Rights-Reserved"), (4, "CC-BY-SA-4.0")}
 
 
+def test_pipeline_decides_per_row_when_ids_repeat_or_are_missing(spark):
+    one, other, third = (" ".join(f"{w}{i}" for i in range(20)) for w in "abc")
+    rows = [(2, one), (1, one), (1, one), (1, other), (None, one), (None, third), (None, third), (3, other)]
+    table = docs(spark, [(*r, None, "web") for r in rows])
+    kept = corpus_pipeline.distinct(spark, table, "")
+    assert kept.columns == table.columns
+    expected = Counter([(1, one), (1, other), (None, third), (9_001, None), (9_002, ""), (None, "x")])
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == expected
+    # Every source is raised above its size here, so each row is in the mix, once.
+    mix = corpus_pipeline.mixed(spark, table, "")
+    assert mix.columns == [*table.columns, "copies", "taken"]
+    found = mix.collect()
+    assert Counter((r.doc_id, r.text) for r in found) == Counter((r.doc_id, r.text) for r in table.collect())
+    assert all(r.taken == r.copies * len((r.text or "").split()) for r in found)
+
+
 def test_empty_tables(spark):
     empty = docs(spark, []).where(F.lit(False))
     benchmark = spark.createDataFrame([], "item_id long, text string")
