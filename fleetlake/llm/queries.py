@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetlake.llm import language_id, toxicity
 from fleetlake.llm.decontamination import benchmark_matches
 from fleetlake.llm.license_scan import find_licenses
+from fleetlake.llm.periodic_runs import collapse_runs
 from fleetlake.llm.personal_data import find_personal_data
 from fleetlake.llm.quality_resampling import resample
 from fleetlake.llm.search import build_index, search
@@ -104,3 +105,23 @@ def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best matches among all documents for every hundredth document's text."""
     docs = read_table(spark, tables_dir, "documents")
     return search(build_index(docs), docs.where("doc_id % 100 = 0"), id_col="doc_id")
+
+
+def repeated_words(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each of ``docs`` has, its longest run, and
+    checksums of all runs and of the text without their repeats."""
+    found = collapse_runs(docs)
+    order = F.transform("runs", lambda r: F.struct(-r["length"], r["start"], r["period"]))
+    longest = found.select("*", F.array_min(order).alias("longest"))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    length, start, period = -F.col("longest.col1"), F.col("longest.start"), F.col("longest.period")
+    return longest.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
