@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm import language_id, toxicity
+from fleetlake.llm.collocations import find_collocations
 from fleetlake.llm.decontamination import benchmark_matches
 from fleetlake.llm.license_scan import find_licenses
 from fleetlake.llm.periodic_runs import collapse_runs
@@ -18,6 +19,7 @@ from fleetlake.llm.search import build_index, search
 from fleetlake.llm.secret_scan import find_secrets
 from fleetlake.llm.shingle_join import shingle_components
 from fleetlake.llm.source_mixing import mix_sources
+from fleetlake.llm.url_filter import judge_urls
 from fleetlake.sources.storage import read_table
 
 
@@ -125,3 +127,13 @@ def repeated_words(docs: DataFrame) -> DataFrame:
         F.sha2(listed, 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages to keep by their URL: by rule where one fits, else by how the URL is written."""
+    return judge_urls(read_table(spark, tables_dir, "pages"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fixed phrases of each language, as candidates for single vocabulary entries."""
+    return find_collocations(read_table(spark, tables_dir, "documents"))
