@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators.aggregates import weighted_coverage
 from fleetlake.operators.joins import small_side
-from fleetlake.functions.extract import YEAR_MAX, YEAR_MIN
+from fleetlake.functions.extract import YEAR_MAX, YEAR_MIN, parse_quantity
 
 COVERAGE_FLOOR = 0.70
 POWER_MIN = 20
@@ -163,3 +163,37 @@ def run_checks(municipal: DataFrame, consolidated: DataFrame, floor: float = COV
         F.col("_c.failures").alias("failures"),
         (F.col("_c.failures") == 0).alias("passed"),
     )
+
+
+class UnreadableNumberError(ValueError):
+    """A strict run met fleet records whose quantity or year it cannot read."""
+
+
+def unreadable_numbers(fleet: DataFrame) -> DataFrame:
+    """Values of landed fleet records that a strict run must not pass: quantities
+    that are no number or do not fit 64 bits, and all-digit years beyond 32
+    bits. One row per month, field and value as stored, with its records."""
+    quantity, year = F.col("qtd_veiculos"), F.col("ano_fabricacao")
+    bad_quantity = (F.trim(quantity) != "") & parse_quantity(quantity).isNull()
+    bad_year = year.rlike(r"^[0-9]+\z") & year.try_cast("int").isNull()
+    values = F.array(
+        F.when(bad_quantity, F.struct(F.lit("qtd_veiculos").alias("field"), quantity.alias("value"))),
+        F.when(bad_year, F.struct(F.lit("ano_fabricacao").alias("field"), year.alias("value"))),
+    )
+    found = fleet.where(bad_quantity | bad_year).select("mes_referencia", F.explode(F.array_compact(values)).alias("found"))
+    return found.groupBy("mes_referencia", "found.field", "found.value").agg(F.count("*").alias("n_records"))
+
+
+def require_readable_numbers(fleet: DataFrame, named: int = 100) -> None:
+    """Raises ``UnreadableNumberError`` if ``unreadable_numbers`` finds any value.
+    The message names the ``named`` most frequent ones and counts all."""
+    found = unreadable_numbers(fleet).persist()
+    try:
+        total = found.count()
+        if total:
+            order = [F.desc("n_records"), "mes_referencia", "field", "value"]
+            rows = found.orderBy(order).limit(named).collect()
+            listed = "; ".join(f"{r.mes_referencia} {r.field} {r.value!r} ({r.n_records} records)" for r in rows)
+            raise UnreadableNumberError(f"{total} unreadable values: {listed}")
+    finally:
+        found.unpersist()

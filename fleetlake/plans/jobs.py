@@ -1,7 +1,8 @@
 """Runnable jobs: each takes a session and a folder of Parquet tables.
 
 The folder holds ``fleet_records``, ``catalog_versions``, ``brand_aliases``,
-``dump_files``, ``dump_lines`` and ``catalog_docs``. Every job reads them
+``dump_files``, ``dump_lines`` and ``catalog_docs``, for some jobs also
+``dump_deliveries`` or ``tyre_pages``. Every job reads them
 whole and returns a DataFrame; jobs that publish tables write them under the
 shared folder of the session (``spark.checkpoint.dir``) and return what they
 wrote, read back.
@@ -17,16 +18,18 @@ from pyspark.sql import functions as F
 from fleetlake.functions import extract, text
 from fleetlake.functions.rules import CORRECTED
 from fleetlake.operators import aggregates as agg
-from fleetlake.operators import profile, quality, reports
+from fleetlake.operators import changes, profile, quality, recovery, reports, trims, tyres
 from fleetlake.operators.joins import enrich_specs as attach_specs
+from fleetlake.operators.joins import join_small
 from fleetlake.operators.joins import whitelist_filter as keep_catalog_models
 from fleetlake.plans import refresh
 from fleetlake.plans.layers import STAGED_FLEET_COLUMNS, Layers, alias_lookup
+from fleetlake.plans.layers import stage_catalog as stage_versions
 from fleetlake.sources import catalog as catalog_src
 from fleetlake.sources import dump as dump_src
 from fleetlake.sources.aliases import alias_conflicts as find_alias_conflicts
 from fleetlake.sources.delivered import land_delivered
-from fleetlake.sources.storage import job_dir, read_table, run_dir
+from fleetlake.sources.storage import job_dir, read_table, run_dir, table_id
 
 # The official national total of cars and light commercial vehicles that the
 # classification report compares against by default (April 2026 figure).
@@ -244,8 +247,9 @@ def fleet_national(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def consolidated_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The consolidated mart, written as a table of its own for each run."""
-    dest = run_dir(spark, "consolidated_mart")
+    """The consolidated mart, written as a table that each run over the same
+    input folder replaces."""
+    dest = job_dir(spark, "consolidated_mart", table_id(tables_dir))
     layers = _layers(spark, tables_dir)
     refresh.replace_table(layers.consolidated, dest)
     return refresh.read_by_month(spark, dest, refresh.CONSOLIDATED_SCHEMA, refresh.CONSOLIDATED_COLUMNS)
@@ -368,6 +372,60 @@ def whitelist_loss_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.whitelist_loss_by_brand(layers.stage_fleet, layers.catalog_keys, keys_rows=layers.specs_rows)
 
 
+def recover_unmatched_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Second matching pass: catalog models hidden in texts that the whitelist dropped."""
+    layers = _layers(spark, tables_dir)
+    lookup = alias_lookup(layers.aliases)
+    return recovery.recover_unmatched_models(layers.stage_fleet, layers.catalog_keys, lookup, keys_rows=layers.specs_rows)
+
+
+def propose_brand_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog brands that each missed brand spelling may mean, with what a new alias would gain."""
+    layers = _layers(spark, tables_dir)
+    return recovery.propose_brand_aliases(layers.stage_fleet, layers.catalog_keys)
+
+
+def strict_staging_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantities and years that stop a strict run, each as stored (empty is a pass)."""
+    return quality.unreadable_numbers(_fleet(spark, tables_dir))
+
+
+def catalog_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model keys that the latest fetched catalog would add or remove, with the vehicles at stake."""
+    layers = _layers(spark, tables_dir)
+    latest = catalog_src.latest_document(read_table(spark, tables_dir, "catalog_docs"))
+    fetched = agg.catalog_model_keys(stage_versions(catalog_src.flatten_catalog(catalog_src.read_catalog(latest))))
+    months = refresh.months_of(layers.fleet)
+    return changes.catalog_change_impact(layers.valid_rows, months, layers.catalog_keys, fetched)
+
+
+def compare_redelivered_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that come, go or change their number if the delivered dump
+    files replace the landed months. Nothing is written to those months."""
+    files, lines = _dump(spark, tables_dir)
+    landed = join_small(_fleet(spark, tables_dir), files.select("mes_referencia").distinct(), "mes_referencia", "left_semi")
+    landed = dump_src.strip_fields(landed, dump_src.FIELDS)
+    delivered = dump_src.landing_records(dump_src.parse_landing(lines, files))
+    return changes.compare_records(landed, delivered, ["mes_referencia", *dump_src.FIELDS])
+
+
+def specs_by_trim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Car vehicles by registered text and year with the specs of the best-fitting catalog versions."""
+    layers = _layers(spark, tables_dir)
+    return trims.specs_by_trim(layers.cars, layers.stage_catalog)
+
+
+def attach_tyre_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The consolidated mart with factory tyre sizes, written with a report of
+    each month's share of vehicles whose size is known."""
+    dest = job_dir(spark, "attach_tyre_sizes", table_id(tables_dir))
+    mart = tyres.attach_tyre_sizes(_layers(spark, tables_dir).consolidated, read_table(spark, tables_dir, "tyre_pages"))
+    refresh.replace_table(mart, os.path.join(dest, "mart"))
+    written = refresh.read_by_month(spark, os.path.join(dest, "mart"), mart.schema, mart.columns)
+    tyres.tyre_coverage(written).write.mode("overwrite").parquet(os.path.join(dest, "coverage"))
+    return written
+
+
 def map_brand_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each raw brand of the fleet with its standard brand, rows and vehicles."""
     return reports.brand_mapping_audit(_layers(spark, tables_dir).stage_fleet)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators.aggregates import fleet_by_municipality, fleet_national
 from fleetlake.operators.joins import whitelist_filter
-from fleetlake.operators.quality import run_checks
+from fleetlake.operators.quality import require_readable_numbers, run_checks
 from fleetlake.plans.layers import CONSOLIDATED_COLUMNS, Layers, alias_lookup, consolidate, filter_valid_rows
 from fleetlake.sources import catalog as catalog_src
 from fleetlake.sources import dump as dump_src
@@ -175,13 +175,16 @@ def land_catalog(docs: DataFrame, dest: str) -> DataFrame:
     return catalog_src.read_landed_catalog(docs.sparkSession, dest)
 
 
-def monthly_refresh(files: DataFrame, lines: DataFrame, docs: DataFrame, aliases: DataFrame, dest: str, rules=None) -> DataFrame:
+def monthly_refresh(files: DataFrame, lines: DataFrame, docs: DataFrame, aliases: DataFrame, dest: str, rules=None, strict: bool = False) -> DataFrame:
     """One full run: land all dump files and the catalog, build the layers of
     the months being loaded, write both marts and the ten-check report, and
     return the consolidated mart. Conflicting aliases fail the run before anything is written; a
-    failing check is reported but does not alter the marts."""
+    failing check is reported but does not alter the marts. A ``strict`` run also
+    fails before it writes anything if a quantity or year cannot be read."""
     spark = files.sparkSession
     alias_lookup(aliases, rules)
+    if strict:
+        require_readable_numbers(dump_src.landing_records(dump_src.parse_landing(lines, files)))
     landing = land_dump(files, lines, os.path.join(dest, "landing", "fleet_landing"), os.path.join(dest, "landing", "ingest_report"))
     catalog = land_catalog(docs, os.path.join(dest, "landing", "catalog_landing"))
     months = months_of(files)

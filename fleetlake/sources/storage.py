@@ -7,6 +7,7 @@ tables and lineage cuts go under the shared folder the cluster names in
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import tempfile
@@ -50,6 +51,12 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), "fleetlake", *parts)
 
 
+def table_id(tables_dir: str) -> str:
+    """A name for what is made from one folder of tables, so that a later run
+    over the folder finds it and runs over other folders do not."""
+    return hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used, for jobs whose output must start empty."""
     return job_dir(spark, job, uuid.uuid4().hex)
