@@ -28,7 +28,7 @@ from fleetlake.plans.layers import stage_catalog as stage_versions
 from fleetlake.sources import catalog as catalog_src
 from fleetlake.sources import dump as dump_src
 from fleetlake.sources.aliases import alias_conflicts as find_alias_conflicts
-from fleetlake.sources.delivered import land_delivered
+from fleetlake.sources.delivered import land_delivered, read_zipped_deliveries
 from fleetlake.sources.storage import job_dir, read_table, run_dir, table_id
 
 # The official national total of cars and light commercial vehicles that the
@@ -504,6 +504,11 @@ def load_delivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return land_delivered(deliveries, os.path.join(dest, "landing"), os.path.join(dest, "report"))
 
 
+def read_zipped_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records of every zipped delivery, split into fields, with their month."""
+    return read_zipped_deliveries(read_table(spark, tables_dir, "dump_deliveries"))
+
+
 def reload_month(spark: SparkSession, tables_dir: str, month: str = DEFAULT_RELOAD_MONTH) -> DataFrame:
     """Lands all files into a fresh landing table, then reloads one month
     twice, as a rerun after a stop would."""

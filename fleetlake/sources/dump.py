@@ -177,29 +177,6 @@ def land_fleet(records: DataFrame, month: str, dest: str) -> None:
     write_landing(stamped, dest, [month])
 
 
-def read_dump_text(spark, path: str) -> DataFrame:
-    """Dump records straight from delivered text files (a folder or glob).
-
-    Files are read as lines, split across the cluster like any text source
-    (the reader drops a leading byte-order mark and the line terminators).
-    Line 1 of a file is the first row of the split that starts at offset 0 of
-    that file; it is skipped, and a header repeated inside a file is an
-    ordinary record. The first rows are found with one small aggregation
-    (one row per file) joined back by broadcast when the file count allows.
-    Returns the source file, the split fields and the width of every other
-    line; blank lines have width 0.
-    """
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("source"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
-        F.col("value").alias("line"),
-    )
-    first_rows = raw.where(F.col("_block") == 0).groupBy("source").agg(F.min("_row").alias("_first"))
-    body = join_small(raw, first_rows, "source", "left").where(F.col("_row") != F.col("_first"))
-    return split_fields(body.select("source", "line")).select("source", *FIELDS, "n_fields")
-
-
 def read_landing(spark, dest: str) -> DataFrame:
     """The landing table written by ``write_landing``, columns in order."""
     schema = (

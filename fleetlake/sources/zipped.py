@@ -1,75 +1,20 @@
-"""Zipped monthly dumps: many archives read in parallel.
+"""Zipped monthly dumps in a folder: many archives read in parallel.
 
-Each archive is read whole as one binary row (Spark's binary file source,
-limited to 2 GB per file); its first member is decompressed inside the task
-and streamed out as numbered lines in bounded Arrow batches, so no task holds
-a whole decompressed dump. Lines then go through the same parser as the
-landing table. Parallelism is across archives; the lines are repartitioned
-afterwards so parsing spreads over the cluster.
+Each archive is one binary row (at most 2 GB); its first member is unpacked
+inside the task as a stream of records, so no task holds a whole unpacked dump.
 """
 
 from __future__ import annotations
 
-import io
-import zipfile
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from fleetlake.sources import dump as dump_src
-
-LINE_SCHEMA = "source string, line_no bigint, line string"
-
-
-def _archive_lines(batch_rows: int):
-    schema = pa.schema([("source", pa.string()), ("line_no", pa.int64()), ("line", pa.string())])
-
-    def emit(sources, numbers, lines):
-        return pa.RecordBatch.from_arrays(
-            [pa.array(sources, pa.string()), pa.array(numbers, pa.int64()), pa.array(lines, pa.string())],
-            schema=schema,
-        )
-
-    def unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content")
-            for i, path in enumerate(paths):
-                with zipfile.ZipFile(io.BytesIO(contents[i].as_py())) as archive:
-                    members = archive.namelist()
-                    if not members:
-                        continue
-                    sources, numbers, lines = [], [], []
-                    with archive.open(members[0]) as member:
-                        for n, raw in enumerate(member, start=1):
-                            text = raw.decode("utf-8", errors="replace")
-                            sources.append(path)
-                            numbers.append(n)
-                            lines.append(text[:-1] if text.endswith("\n") else text)
-                            if len(lines) >= batch_rows:
-                                yield emit(sources, numbers, lines)
-                                sources, numbers, lines = [], [], []
-                    if lines:
-                        yield emit(sources, numbers, lines)
-
-    return unzip
-
 
-def read_zipped_lines(spark: SparkSession, path: str, batch_rows: int = 10_000, partitions: int | None = None) -> DataFrame:
-    """Numbered text lines of the first member of every archive under
-    ``path`` (a folder or glob): ``source``, ``line_no`` (1-based), ``line``
-    without its '\\n' (a trailing carriage return stays)."""
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
-    lines = archives.select("path", "content").mapInArrow(_archive_lines(batch_rows), LINE_SCHEMA)
-    n = partitions or spark.sparkContext.defaultParallelism
-    return lines.repartition(n)
+from fleetlake.sources.delivered import file_records
+from fleetlake.sources.dump import FIELDS, split_fields
 
 
-def read_zipped_dumps(spark: SparkSession, path: str, batch_rows: int = 10_000) -> DataFrame:
-    """Records of every zipped dump: each line after line 1 of its archive,
-    split into the five positional fields, with its width and source."""
-    lines = read_zipped_lines(spark, path, batch_rows)
-    parsed = dump_src.split_fields(lines.where(F.col("line_no") != 1))
-    return parsed.select("source", "line_no", *dump_src.FIELDS, "n_fields")
+def read_zipped_dumps(spark: SparkSession, path: str) -> DataFrame:
+    """Every record after the header of each zip archive at ``path`` (a folder
+    or glob): ``source``, ``record_no``, the five fields and their number. Line
+    breaks inside quoted fields are kept."""
+    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(path).withColumnRenamed("path", "source")
+    return split_fields(file_records(archives, "source").where("record_no > 1")).select("source", "record_no", *FIELDS, "n_fields")

@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from fleetlake.plans import refresh
-from fleetlake.sources import dump
+from fleetlake.sources import dump, text_files
 
 HEADER = "\ufeffUF;Município;Marca Modelo;Ano Fabricação Veículo CRV;Qtd. Veículos"
 FILE_A = [
@@ -93,7 +93,7 @@ def test_text_files_parse_like_the_line_table(spark):
     for name, rows in (("a.txt", FILE_A), ("b.txt", FILE_B)):
         with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
             fh.write("\n".join(rows) + "\n")
-    from_files = dump.read_dump_text(spark, folder)
+    from_files = text_files.read_dump_text(spark, folder)
     _, lines = dump_frames(spark)
     from_table = dump.read_dump(lines.where(F.col("file_id") < 99))
     columns = [*dump.FIELDS, "n_fields"]
