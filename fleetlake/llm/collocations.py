@@ -1,9 +1,8 @@
 """Phrases whose words occur together more often than their parts suggest.
 
-Phrases are counted in two passes. The first counts words and word pairs by
-hash code; a phrase can only be frequent if all its pairs are, so the second
-pass writes out and counts just those phrases exactly. The counts are then
-kept in two streams, ordered by a phrase's beginning and by its end, and merged
+Phrases are first counted by short hash codes: words and word pairs, then the
+longer phrases whose pairs are all frequent. Only phrases whose codes may be
+frequent are written out and counted exactly. The counts are then kept in two streams, ordered by a phrase's beginning and by its end, and merged
 with the frequent phrases side by side: the first stream gives the count of a
 phrase's left part, the second that of its right part, and the phrases' own
 extensions by one word tell which of them are only pieces of a longer one.
@@ -16,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -24,7 +24,7 @@ from fleetlake.llm.text_arrays import FOLD_CASE, Texts, find_words, mix, range_h
 from fleetlake.sources.storage import stored
 
 #: Codes of frequent words and pairs set bits in a table of this many bits. A
-#: full table lets more phrases into the second pass, but changes no result.
+#: full table lets more phrases through to the exact count, but changes no result.
 FILTER_BITS = 1 << 26
 #: Codes a task counts at once before it sends them on.
 COUNTED_AT_ONCE = 1 << 23
@@ -83,30 +83,50 @@ def _cut(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[at].tobytes())).cast(pa.string())
 
 
-def _slot(codes: np.ndarray) -> np.ndarray:
-    return (codes & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-
-
 def _salts(rows: pa.RecordBatch) -> np.ndarray:
     """A number per row that keeps the codes of different languages apart."""
     return rows.column(1).to_numpy().view(np.uint64)
 
 
-def _frequent_pairs(rows: DataFrame, least: int) -> np.ndarray:
-    """A table of bits, set for the codes of words and word pairs that occur
-    at least ``least`` times in a language."""
+def _short_codes(phrases: Phrases, length: int, salts: np.ndarray) -> np.ndarray:
+    return (phrases.codes(length, salts) >> np.uint64(32)).astype(np.uint32)
+
+
+def _marked(codes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    at = codes & np.uint32(FILTER_BITS - 1)
+    return (table[at >> 6] >> (at & np.uint32(63)).astype(np.uint64) & np.uint64(1)).astype(bool)
+
+
+def _keep_frequent_pairs(phrases: Phrases, salts: np.ndarray, table: np.ndarray) -> None:
+    """Drops the phrases of three or more words with a pair that ``table`` does not mark."""
+    marked = np.zeros(len(phrases.start), bool)
+    marked[phrases.of_length[1]] = _marked(_short_codes(phrases, 2, salts), table)
+    for length in range(3, len(phrases.of_length) + 1):
+        first = phrases.of_length[length - 1]
+        for k in range(length - 1):
+            first = first[marked[first + k]]
+        phrases.of_length[length - 1] = first
+
+
+def _frequent_codes(rows: DataFrame, least: int, lengths: range, known: Broadcast | None = None) -> np.ndarray:
+    """A table of bits, set for the codes of phrases of the given lengths that
+    occur at least ``least`` times in a language. With a ``known`` table of
+    pairs, phrases with other pairs are not counted."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted(held: list[np.ndarray]) -> pa.RecordBatch:
             codes, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n.astype(np.int32))], ["code", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(codes.view(np.int32)), pa.array(n.astype(np.int32))], ["code", "n"])
 
         held, size = [], 0
         for batch in batches:
             for part, texts in slices(batch, 2):
-                phrases = find_phrases(texts, 2)
-                held += [phrases.codes(length, _salts(part)) for length in (1, 2)]
-                size += len(held[-1]) + len(held[-2])
+                phrases, salts = find_phrases(texts, lengths[-1]), _salts(part)
+                if known:
+                    _keep_frequent_pairs(phrases, salts, known.value)
+                for length in lengths:
+                    held.append(_short_codes(phrases, length, salts))
+                    size += len(held[-1])
                 if size >= COUNTED_AT_ONCE:
                     yield counted(held)
                     held, size = [], 0
@@ -114,11 +134,10 @@ def _frequent_pairs(rows: DataFrame, least: int) -> np.ndarray:
             yield counted(held)
 
     # Tasks have combined their counts already, so the codes are only summed after the shuffle.
-    codes = rows.mapInArrow(count, "code long, n int").repartition("code").groupBy("code").agg(F.sum("n").alias("n"))
+    codes = rows.mapInArrow(count, "code int, n int").repartition("code").groupBy("code").agg(F.sum("n").alias("n"))
     slot = F.col("code").bitwiseAND(FILTER_BITS - 1)
-    bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
-    bits = codes.where(F.col("n") >= least).select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("at")).agg(F.bit_or(bit).alias("bits"))
-    found = bits.toArrow()
+    bits = codes.where(F.col("n") >= least).select(F.floor(slot / 64).alias("at"), F.expr("shiftleft(1L, code & 63)").alias("bit"))
+    found = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
     table = np.zeros(FILTER_BITS // 64, np.uint64)
     table[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return table
@@ -128,23 +147,19 @@ def count_phrases(rows: DataFrame, least: int, most_words: int) -> DataFrame:
     """Exact counts of every phrase of up to ``most_words`` words with at least
     ``least`` occurrences in its language (``lang``, ``phrase``, ``n``). The
     empty phrase counts all words of a language."""
-    shared = rows.sparkSession.sparkContext.broadcast(_frequent_pairs(rows, least))
+    share = rows.sparkSession.sparkContext.broadcast
+    pairs = _frequent_codes(rows, least, range(1, 3))
+    longer = _frequent_codes(rows, least, range(3, most_words + 1), share(pairs)) if most_words > 2 else 0
+    shared = share(pairs | longer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
         for batch in batches:
             for part, texts in slices(batch, 2, 2 << 20):
-                phrases = find_phrases(texts, most_words)
-                salts = _salts(part)
-                frequent = []
-                for length in (1, 2):
-                    at = _slot(phrases.codes(length, salts))
-                    frequent.append(np.zeros(len(phrases.start) + most_words, bool))
-                    frequent[-1][phrases.of_length[length - 1]] = table[at >> 6] >> (at & 63).astype(np.uint64) & np.uint64(1)
+                phrases, salts = find_phrases(texts, most_words), _salts(part)
+                _keep_frequent_pairs(phrases, salts, shared.value)
                 for length in range(1, most_words + 1):
                     first = phrases.of_length[length - 1]
-                    for k in range(max(length - 1, 1)):
-                        first = first[frequent[length > 1][first + k]]
+                    first = first[_marked(_short_codes(phrases, length, salts), shared.value)]
                     phrases.of_length[length - 1] = first
                     _, once, n = np.unique(phrases.codes(length, salts), return_index=True, return_counts=True)
                     start, end = phrases.range_of(length)
