@@ -37,9 +37,11 @@ def distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
     """Keeps one row, that with the smallest id, of each group of near duplicates."""
     rows = keyed(docs, "distinct_rows")
     groups = shingle_components(rows, ROW_KEY).select(F.col("doc_id").alias(ROW_KEY), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY)
-    first = groups.join(rows.select(ROW_KEY, "doc_id"), ROW_KEY).groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select(f"first.{ROW_KEY}"), ROW_KEY, "left_semi").select(docs.columns)
+    # Numbers only are aggregated: first the smallest id of a group, then one of the rows that have it.
+    placed = stored(groups.join(rows.select(ROW_KEY, "doc_id"), ROW_KEY), "distinct_groups")
+    least = placed.groupBy("component_id").agg(F.min("doc_id").alias("least"))
+    first = placed.join(least, "component_id").where("doc_id <=> least").groupBy("component_id").agg(F.min(ROW_KEY).alias(ROW_KEY))
+    return rows.join(first.select(ROW_KEY), ROW_KEY, "left_semi").select(docs.columns)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

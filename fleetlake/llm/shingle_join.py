@@ -26,7 +26,7 @@ COUNT_BUCKETS = 1 << 22
 #: Buckets counted less often than this are as good as unique.
 LEAST_COMMON = 8
 #: Shingles a task looks through at once for those that recur.
-COUNTED_AT_ONCE = 1 << 22
+COUNTED_AT_ONCE = 1 << 21
 #: The suffix filter compares how many shingles fall into each of these parts.
 SUFFIX_PARTS = 128
 #: Ids of documents to compare in full are marked in a table of this size.
@@ -69,21 +69,25 @@ def shingle_levels(text: DataFrame, width: int) -> np.ndarray:
     the corpus would fill every bucket and hide the difference.
     """
 
-    def recurring(sets: dict[bytes, np.ndarray]) -> np.ndarray:
-        codes, n = np.unique(np.concatenate(list(sets.values())), return_counts=True)
-        return np.bincount(_bucket(codes[n > 1].astype(np.uint64) << np.uint64(9)), n[n > 1], COUNT_BUCKETS)
+    def add_recurring(total: np.ndarray, sets: dict[bytes, np.ndarray]) -> None:
+        codes = np.concatenate(list(sets.values()))
+        codes.sort()
+        starts = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
+        n = np.diff(starts, append=len(codes))
+        codes, n = codes[starts[n > 1]], n[n > 1]
+        np.add.at(total, _bucket(codes.astype(np.uint64) << np.uint64(9)), n.astype(np.uint32))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, held, size = np.zeros(COUNT_BUCKETS), {}, 0
+        total, held, size = np.zeros(COUNT_BUCKETS, np.uint32), {}, 0
         for _, found in _sets(batches, 0, width):
             # Copies are compared once, so they do not make their shingles common.
             held |= {one[:8].tobytes() + len(one).to_bytes(8): one for one in found if len(one)}
             size += sum(map(len, found))
             if size >= COUNTED_AT_ONCE:
-                total += recurring(held)
+                add_recurring(total, held)
                 held, size = {}, 0
         if held:
-            total += recurring(held)
+            add_recurring(total, held)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used].astype(np.int64))], ["bucket", "n"])
 
