@@ -197,7 +197,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "que
         weight = np.log(1 + ((n_docs or 0) - frequency + 0.5) / (frequency + 0.5))
         plans = spark.sparkContext.broadcast((names, [np.searchsorted(asked, s) for s in sets], asked, weight))
 
-        def best(batches: Iterator[pa.RecordBatch], plans=plans) -> Iterator[pa.RecordBatch]:
+        def best(batches: Iterator[pa.RecordBatch], plans=plans, kind=rows.schema.field("query_id").type) -> Iterator[pa.RecordBatch]:
             names, sets, asked, weight = plans.value
             for batch in batches:
                 for data in batch.column(0):
@@ -209,7 +209,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "que
                     most = np.maximum.reduceat(score, shard.block_start[:-1])
                     for name, terms in zip(names, sets, strict=True):
                         scores, docs = top_of_shard(shard, score, most, asked[terms], weight[terms], k)
-                        columns = [pa.array([name] * len(docs)), pa.array(shard.ids[docs]), pa.array(scores)]
+                        columns = [pa.array([name] * len(docs), kind), pa.array(shard.ids[docs]), pa.array(scores)]
                         yield pa.RecordBatch.from_arrays(columns, ["query_id", "doc_id", "score"])
 
         part = index.select("shard").mapInArrow(best, f"query_id {id_type}, doc_id long, score double")

@@ -139,17 +139,19 @@ def mix_sources(
     targets = source_targets(sized, weights, share, most)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     columns = ["doc_id", "source", "size", "source_size", "source_rows", "target", "whole", "fraction", *key]
+    id_type = sized.schema["doc_id"].dataType.simpleString()
+    # As text, since pandas turns whole numbers beside nulls into floats.
     rows = (
-        sized.join(targets, sized["source"].eqNullSafe(targets["source"]))
+        sized.withColumn("doc_id", F.col("doc_id").cast("string"))
+        .join(targets, sized["source"].eqNullSafe(targets["source"]))
         .drop(targets["source"])
         .withColumn("rate", rate)
         .withColumn("whole", F.floor("rate").cast("long"))
         .withColumn("fraction", F.expr("rate - floor(rate)"))
         .select(*columns)
     )
-    id_type = sized.schema["doc_id"].dataType.simpleString()
     source_type = sized.schema["source"].dataType.simpleString()
-    schema = f"doc_id {id_type}, source {source_type}, size long, source_size long, source_rows long, target double, whole long, fraction double"
+    schema = f"doc_id string, source {source_type}, size long, source_size long, source_rows long, target double, whole long, fraction double"
     schema += "".join(f", {k} long" for k in key)
 
     def drawing(last: bool):
@@ -182,5 +184,5 @@ def mix_sources(
         mixed = mixed.union(more)
     copies = (F.col("whole") + F.round("fraction")).cast("long")
     return mixed.select(
-        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"), *key
+        F.col("doc_id").cast(id_type), "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"), *key
     )
