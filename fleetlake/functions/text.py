@@ -104,7 +104,8 @@ def rewrite_compounds(c: Column | str, rules: RuleSet | str | None = None, *, no
     return text
 
 
-def _model_key_pattern() -> str:
+def model_key_pattern() -> str:
+    """Matches the model key at the start of a rewritten name."""
     leads = "|".join(TWO_TOKEN_LEADS)
     # A lead word, a space and a second word of 3+ characters not starting
     # with a digit; otherwise just the first word.
@@ -120,4 +121,4 @@ def model_base(c: Column | str, rules: RuleSet | str | None = None, *, normalize
     name, so the name is referenced once.
     """
     rewritten = rewrite_compounds(c, rules, normalized=normalized)
-    return F.regexp_extract(rewritten, _model_key_pattern(), 0)
+    return F.regexp_extract(rewritten, model_key_pattern(), 0)
