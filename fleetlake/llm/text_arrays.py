@@ -7,7 +7,7 @@ texts instead of a Python loop per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -99,6 +99,14 @@ def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold_case
     return mix((total[end] - total[start]) * _power("down", len(data) + 1)[start])
 
 
+def rolling_hashes(words: np.ndarray) -> Callable[[np.ndarray, int], np.ndarray]:
+    """A function of (starts, length) that hashes runs of any length of ``words``,
+    each from two values of one running hash."""
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _power("up", len(words)), dtype=np.uint64)])
+    down = _power("down", len(words) + 1)
+    return lambda start, length: (total[start + length] - total[start]) * down[start]
+
+
 def shingle_hashes(words: np.ndarray, per_row: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``width`` words of a row, and how many each row has.
 
