@@ -15,15 +15,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from fleetlake.sources.storage import stored
 from fleetlake.llm.text_arrays import LETTERS, Texts, Words, find_words, mix, range_hashes, slices
 
 UNDETERMINED = "und"
 #: Characters of the n-grams that unseen words fall back to, longest first.
 WIDTHS = (5, 4, 3, 2, 1)
-#: The model keeps at most this many words and n-grams, the most frequent ones.
-MOST_ENTRIES = 1 << 17
-_SLOTS = 1 << 20
+#: The model keeps at most this many words and n-grams of each language, its most frequent ones.
+MOST_ENTRIES = 1 << 16
 
 
 class Model(NamedTuple):
@@ -36,7 +37,7 @@ class Model(NamedTuple):
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which keys are known, and the entries of those."""
-        slot = keys & np.uint64(_SLOTS - 1)
+        slot = keys & np.uint64(len(self.keys) - 1)
         known = self.keys[slot] == keys
         return known, self.entry[slot[known]]
 
@@ -63,16 +64,17 @@ def _key(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(hashes + np.uint64(width))
 
 
-def train(labelled: DataFrame, most_docs: int = 20_000) -> Model:
+def train(labelled: DataFrame, most_docs: int = 10_000) -> Model:
     """Learns from the ``text`` and non-null ``lang`` of ``labelled``.
 
-    At most about ``most_docs`` rows are used, chosen by a hash of their text;
-    that many give every frequent word. Nothing else in this module samples.
+    At most about ``most_docs`` rows of each language are used, chosen by a hash
+    of their text; that many give every frequent word, and rare languages keep
+    all their rows. Nothing else in this module samples.
     """
     labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
-    share = min(1.0, most_docs / max(1, labelled.select("lang").count()))
-    if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    shares = labelled.groupBy("lang").agg((most_docs / F.count("*")).alias("share"))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
+    labelled = labelled.join(shares, "lang").where(place < F.col("share")).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,20 +95,29 @@ def train(labelled: DataFrame, most_docs: int = 20_000) -> Model:
                         )
 
     counts = labelled.mapInArrow(count, "lang string, width int, key long, n long").groupBy("width", "key", "lang").agg(F.sum("n").alias("n"))
+    counts = stored(counts, "language_counts")
     totals = counts.groupBy("lang", "width").agg(F.sum("n").alias("total")).toPandas()
-    by_key = counts.groupBy("width", "key").agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
-    kept = by_key.where("n > 1").orderBy(F.desc("n"), "key").limit(MOST_ENTRIES).toPandas()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "width", "key"))
+    frequent = counts.withColumn("place", place).where(F.col("place") <= MOST_ENTRIES).select("width", "key").distinct()
+    kept = counts.join(frequent, ["width", "key"], "left_semi").toArrow().to_pandas()
     return _model(kept, totals)
 
 
 def _model(kept: pd.DataFrame, totals: pd.DataFrame) -> Model:
     languages = sorted(totals["lang"].unique())
-    total = {(r.lang, r.width): r.total for r in totals.itertuples()}
-    counts = np.array([[by.get(name, 0) for name in languages] for by in kept["by_lang"]], float).reshape(len(kept), len(languages))
-    size = np.array([[total.get((name, w), 1) for name in languages] for w in kept["width"]], float).reshape(counts.shape)
-    keys, entry = np.zeros(_SLOTS, np.uint64), np.zeros(_SLOTS, np.int32)
-    code = kept["key"].to_numpy(np.int64).astype(np.uint64)
-    slot = code & np.uint64(_SLOTS - 1)
+    total = np.ones((1 + max(WIDTHS), len(languages)))
+    total[totals["width"], np.searchsorted(languages, totals["lang"])] = totals["total"]
+    code, first, entry = np.unique(kept["key"].to_numpy(np.int64).astype(np.uint64), return_index=True, return_inverse=True)
+    counts = np.zeros((len(code), len(languages)))
+    counts[entry, np.searchsorted(languages, kept["lang"])] = kept["n"]
+    size = total[kept["width"].to_numpy(np.int64)[first]]
+    # Frequent entries first; what occurs once tells little.
+    order = np.argsort(-counts.sum(axis=1), kind="stable")
+    order = order[counts.sum(axis=1)[order] > 1]
+    code, counts, size = code[order], counts[order], size[order]
+    slots = 1 << (8 * len(code) + 1).bit_length()
+    keys, entry = np.zeros(slots, np.uint64), np.zeros(slots, np.int32)
+    slot = code & np.uint64(slots - 1)
     # Written from rare to frequent, so a shared slot keeps the more frequent entry.
     keys[slot[::-1]], entry[slot[::-1]] = code[::-1], np.arange(len(code), dtype=np.int32)[::-1]
     return Model(languages, keys, entry, np.log((counts + 0.1) / size).astype(np.float32))
