@@ -12,12 +12,15 @@ import os
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+#: Folders written by ``stored`` on the way to a result that will not need them.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -69,10 +72,30 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     rows are reused, and a lost executor costs no more than its current tasks.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    if (passing := _passing.get()) is not None:
+        passing.append(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_result(spark: SparkSession, make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Stores what ``make`` returns, then deletes the tables that ``make`` stored on its way.
+
+    The result is read from its own table, so nothing needs the others any more.
+    """
+    passing: list[str] = []
+    before = _passing.set(passing)
+    try:
+        result = make()
+    finally:
+        _passing.reset(before)
+    result = stored(result, name)
+    for written in passing:
+        path = spark._jvm.org.apache.hadoop.fs.Path(written)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return result
+
+
 def _partition_folder(month: str) -> str:
     """The folder Spark gives a month's partition, special characters escaped."""
     return "mes_referencia=" + re.sub(r"[\x00-\x1f\x7f\"#%'*/:=?\\{\[\]^]", lambda m: f"%{ord(m[0]):02X}", month)

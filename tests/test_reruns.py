@@ -3,6 +3,7 @@
 import io
 import os
 import zipfile
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from fleetlake.plans import refresh
 from fleetlake.plans.layers import Layers
 from fleetlake.sources import dump
 from fleetlake.sources.delivered import land_delivered
+from fleetlake.sources.storage import stored, stored_result
 from fleetlake.streaming import landing
 
 FLEET = "uf string, municipio string, marca_modelo string, ano_fabricacao string, qtd_veiculos string, mes_referencia string"
@@ -128,3 +130,18 @@ def test_relationship_check_finds_a_model_without_specs(spark):
     specs = spark.createDataFrame([("A", "X")], "marca string, modelo_base string")
     missing = check_relationship(mart, specs, ["marca", "modelo_base"], 1).collect()
     assert [(r.marca, r.modelo_base) for r in missing] == [("A", "Y")]
+
+
+def test_a_stored_result_outlives_the_tables_on_its_way(spark):
+    on_the_way = []
+
+    def make():
+        step = stored(spark.range(10), "first_step")
+        on_the_way.extend(step.inputFiles())
+        return step.where("id > 6")
+
+    result = stored_result(spark, make, "last_step")
+    assert sorted(r.id for r in result.collect()) == [7, 8, 9]
+    (folder,) = {os.path.dirname(urlparse(f).path) for f in on_the_way}
+    assert not os.path.exists(folder)
+    assert all(os.path.exists(urlparse(f).path) for f in result.inputFiles())
