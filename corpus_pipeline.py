@@ -16,7 +16,7 @@ from fleetlake.llm.decontamination import drop_contaminated
 from fleetlake.llm.secret_scan import mask_secrets
 from fleetlake.llm.shingle_join import shingle_components
 from fleetlake.llm.source_mixing import mix_sources
-from fleetlake.sources.storage import read_table, stored
+from fleetlake.sources.storage import read_table, stored, stored_result
 
 
 #: Tells rows apart within a stage, as ids may be missing or repeated.
@@ -36,12 +36,16 @@ def identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one row, that with the smallest id, of each group of near duplicates."""
     rows = keyed(docs, "distinct_rows")
-    groups = shingle_components(rows, ROW_KEY).select(F.col("doc_id").alias(ROW_KEY), "component_id")
-    # Numbers only are aggregated: first the smallest id of a group, then one of the rows that have it.
-    placed = stored(groups.join(rows.select(ROW_KEY, "doc_id"), ROW_KEY), "distinct_groups")
-    least = placed.groupBy("component_id").agg(F.min("doc_id").alias("least"))
-    first = placed.join(least, "component_id").where("doc_id <=> least").groupBy("component_id").agg(F.min(ROW_KEY).alias(ROW_KEY))
-    return rows.join(first.select(ROW_KEY), ROW_KEY, "left_semi").select(docs.columns)
+
+    def kept() -> DataFrame:
+        groups = shingle_components(rows, ROW_KEY).select(F.col("doc_id").alias(ROW_KEY), "component_id")
+        # Numbers only are aggregated: first the smallest id of a group, then one of the rows that have it.
+        placed = stored(groups.join(rows.select(ROW_KEY, "doc_id"), ROW_KEY), "distinct_groups")
+        least = placed.groupBy("component_id").agg(F.min("doc_id").alias("least"))
+        first = placed.join(least, "component_id").where("doc_id <=> least")
+        return first.groupBy("component_id").agg(F.min(ROW_KEY).alias(ROW_KEY)).select(ROW_KEY)
+
+    return rows.join(stored_result(spark, kept, "distinct_kept"), ROW_KEY, "left_semi").select(docs.columns)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
