@@ -71,11 +71,14 @@ def shingle_levels(text: DataFrame, width: int) -> np.ndarray:
 
     def add_recurring(total: np.ndarray, sets: dict[bytes, np.ndarray]) -> None:
         codes = np.concatenate(list(sets.values()))
+        sets.clear()
         codes.sort()
-        starts = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
-        n = np.diff(starts, append=len(codes))
-        codes, n = codes[starts[n > 1]], n[n > 1]
-        np.add.at(total, _bucket(codes.astype(np.uint64) << np.uint64(9)), n.astype(np.uint32))
+        same = codes[1:] == codes[:-1]
+        # A run of n equal codes has n - 1 equal neighbours; its first one counts twice.
+        again = codes[1:][same].astype(np.uint64)
+        first = np.flatnonzero(np.append(True, again[1:] != again[:-1])) if len(again) else []
+        np.add.at(total, _bucket(again << np.uint64(9)), np.uint32(1))
+        np.add.at(total, _bucket(again[first] << np.uint64(9)), np.uint32(1))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, held, size = np.zeros(COUNT_BUCKETS, np.uint32), {}, 0
@@ -88,8 +91,9 @@ def shingle_levels(text: DataFrame, width: int) -> np.ndarray:
                 held, size = {}, 0
         if held:
             add_recurring(total, held)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used].astype(np.int64))], ["bucket", "n"])
+        for start in range(0, COUNT_BUCKETS, 1 << 18):
+            used = start + np.flatnonzero(total[start : start + (1 << 18)])
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used].astype(np.int64))], ["bucket", "n"])
 
     counts = text.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COMMON)
     level = F.least(F.lit(255), F.floor(4 * F.log2("n"))).cast("short").alias("level")
