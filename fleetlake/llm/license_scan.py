@@ -17,6 +17,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 #: Notices by licence identifier: short statements, and each paragraph of the customary full notices.
 TEMPLATES = (
@@ -58,20 +59,29 @@ TEMPLATES = (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     ),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    (
+        "GPL-2.0",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    ),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     (
-        "BSD-3-Clause",
+        "BSD-2-Clause",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met:",
     ),
     (
-        "BSD-3-Clause",
+        "BSD-2-Clause",
         "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     ),
     (
-        "BSD-3-Clause",
+        "BSD-2-Clause",
         "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
         "disclaimer in the documentation and/or other materials provided with the distribution.",
     ),
@@ -81,7 +91,7 @@ TEMPLATES = (
         "derived from this software without specific prior written permission.",
     ),
     (
-        "BSD-3-Clause",
+        "BSD-2-Clause",
         "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, "
         "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
         "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
@@ -93,6 +103,9 @@ TEMPLATES = (
     ("All-Rights-Reserved", "All rights reserved."),
 )
 
+#: Licences whose paragraphs all stand in a longer one too, which one more clause tells apart.
+CONTAINED_IN = {"BSD-2-Clause": "BSD-3-Clause"}
+
 _LONG_WORD = 6
 
 
@@ -102,6 +115,12 @@ def word_pairs(text: str) -> list[str]:
     return list(map(" ".join, zip(words, words[1:], strict=False)))
 
 
+def version_pairs(pairs: list[str]) -> list[str]:
+    """The word pairs that state a template's version, such as ``version 3`` or ``4 0``."""
+    named = [p for p in pairs if re.fullmatch("version [0-9]+", p)]
+    return named or [p for p in pairs if re.fullmatch("[0-9]+ [0-9]+", p)]
+
+
 def telling_pairs(pairs: list[str], least: float) -> list[str]:
     """Word pairs of which any text with a Dice coefficient of ``least`` or more holds at least one.
 
@@ -166,7 +185,9 @@ def find_licenses(
 
     Returns one row per document and licence: ``doc_id``, ``license``, ``dice`` (of its
     closest passage, at least ``least``) and ``passages``, how many lines, paragraphs or whole texts match;
-    0 if a notice only stands inside longer ones. Each passage counts for its closest licence only.
+    0 if a notice only stands inside longer ones. Each passage counts for its closest licence only,
+    and for none whose version it does not state. Paragraphs that two licences share
+    count for the longer one if the document holds its additional clause.
     Texts without a notice, null and empty ones included, have no row. Rows
     with the same id, or none, are reported together. Other columns are not read.
     """
@@ -191,8 +212,17 @@ def find_licenses(
     for name, wanted, size in known:
         fits = F.col("n").between(size * least / (2 - least), size * (2 - least) / least)
         dice = 2 * F.size(F.array_intersect("pairs", F.array(*map(F.lit, wanted)))) / (F.col("n") + size)
+        for version in version_pairs(wanted):
+            fits &= F.array_contains("pairs", version)
         scores.append(F.when(fits, F.struct(dice.alias("dice"), F.lit(name).alias("license"))))
     best = pairs.select("doc_id", "is_whole", F.array_max(F.array_compact(F.array(*scores))).alias("best")).where(F.col("best.dice") >= least)
-    return best.groupBy("doc_id", F.col("best.license").alias("license")).agg(
+    found = best.groupBy("doc_id", F.col("best.license").alias("license")).agg(
         F.max("best.dice").alias("dice"), F.count_if("is_whole").alias("passages")
     )
+    # A document has at most one row per licence here.
+    licenses = F.collect_set("license").over(Window.partitionBy("doc_id"))
+    found = found.withColumn("licenses", licenses)
+    name = F.col("license")
+    for part, whole in CONTAINED_IN.items():
+        name = F.when((F.col("license") == part) & F.array_contains("licenses", whole), whole).otherwise(name)
+    return found.groupBy("doc_id", name.alias("license")).agg(F.max("dice").alias("dice"), F.sum("passages").alias("passages"))

@@ -210,7 +210,32 @@ def test_licence_notices_inside_longer_texts(spark):
         (6, "rights reserved"),
     ]
     found = {(r.doc_id, r.license) for r in find_licenses(docs(spark, rows)).collect()}
-    assert found == {(1, "MIT"), (2, "Apache-2.0"), (3, "BSD-3-Clause"), (3, "All-Rights-Reserved"), (4, "CC-BY-SA-4.0")}
+    assert found == {(1, "MIT"), (2, "Apache-2.0"), (3, "BSD-2-Clause"), (3, "All-Rights-Reserved"), (4, "CC-BY-SA-4.0")}
+
+
+def test_versions_and_clauses_tell_licences_apart(spark):
+    shared = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    third = (
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission."
+    )
+    gpl = "This work is licensed under the GNU General Public License, version"
+    rows = [
+        (1, f"{gpl} 2."),
+        (2, f"{gpl} 3."),
+        (3, f"{gpl} 1."),
+        (4, shared),
+        (5, f"{shared}\n\n{third}"),
+        (6, "Licensed under CC BY-NC-SA 4.0."),
+        (7, "Licensed under CC BY-SA 4.0."),
+        (8, "Licensed under CC BY-NC 3.0."),
+        (9, "Licensed under the Mozilla Public License, version 2.0."),
+    ]
+    found = {(r.doc_id, r.license) for r in find_licenses(docs(spark, rows)).collect()}
+    assert found == {
+        (1, "GPL-2.0"), (2, "GPL-3.0"), (4, "BSD-2-Clause"), (5, "BSD-3-Clause"),
+        (6, "CC-BY-NC-SA-4.0"), (7, "CC-BY-SA-4.0"), (9, "MPL-2.0"),
+    }
 
 
 def test_pipeline_decides_per_row_when_ids_repeat_or_are_missing(spark):
