@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fleetlake.sources.storage import stored
-from fleetlake.llm.text_arrays import LETTERS, Texts, Words, find_words, mix, range_hashes, slices
+from fleetlake.llm.text_arrays import LETTERS, SLICE_BYTES, SMALL_SLICE_BYTES, Texts, Words, find_words, mix, range_hashes, slices
 
 UNDETERMINED = "und"
 #: Characters of the n-grams that unseen words fall back to, longest first.
@@ -42,9 +42,9 @@ class Model(NamedTuple):
         return known, self.entry[slot[known]]
 
 
-def _lowered(batch: pa.RecordBatch, column: int) -> Iterator[tuple[Texts, Words]]:
+def _lowered(batch: pa.RecordBatch, column: int, limit: int = SLICE_BYTES) -> Iterator[tuple[Texts, Words]]:
     text = pc.utf8_lower(pc.fill_null(batch.column(column), ""))
-    for _, texts in slices(pa.RecordBatch.from_arrays([text], ["text"]), 0):
+    for _, texts in slices(pa.RecordBatch.from_arrays([text], ["text"]), 0, limit):
         yield texts, find_words(texts, ~LETTERS)
 
 
@@ -147,7 +147,7 @@ def _score_words(texts: Texts, words: Words, model: Model) -> np.ndarray:
 def predict(batch: pa.RecordBatch, column: int, model: Model) -> tuple[list[str], np.ndarray]:
     """Language and posterior probability of each text of a batch."""
     names, best = [], []
-    for texts, words in _lowered(batch, column):
+    for texts, words in _lowered(batch, column, SMALL_SLICE_BYTES):
         ends = np.cumsum(words.per_row)
         total = np.zeros((len(ends) + 1, len(model.languages)))
         running = np.concatenate([np.zeros((1, total.shape[1])), np.cumsum(_score_words(texts, words, model), axis=0, dtype=float)])

@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 
 from fleetlake.llm.components import connected_components
 from fleetlake.sources.storage import stored
-from fleetlake.llm.text_arrays import find_words, range_hashes, shingle_hashes, slices
+from fleetlake.llm.text_arrays import SMALL_SLICE_BYTES, find_words, range_hashes, shingle_hashes, slices
 
 #: Shingle counts are kept per hash bucket: a table of fixed size, however
 #: large the corpus. Any order gives right results; counts make it a fast one.
@@ -35,7 +35,7 @@ ID_SLOTS = 1 << 22
 
 def _shingles(batches: Iterator[pa.RecordBatch], column: int, width: int):
     for batch in batches:
-        for rows, texts in slices(batch, column):
+        for rows, texts in slices(batch, column, SMALL_SLICE_BYTES):
             words = find_words(texts)
             hashes = range_hashes(texts.data, words.start, words.end, fold_case=True)
             yield rows, *shingle_hashes(hashes, words.per_row, width)

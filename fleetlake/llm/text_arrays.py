@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Arrays take about forty times the bytes of the texts that they describe.
-SLICE_BYTES = 1 << 18
+SLICE_BYTES = 1 << 20
+#: For steps that count nothing per slice: arrays take about forty times the bytes of their texts.
+SMALL_SLICE_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
