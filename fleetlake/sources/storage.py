@@ -65,8 +65,9 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return job_dir(spark, job, uuid.uuid4().hex)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Writes ``df`` once as Parquet to a new folder and returns the written table.
+def stored(df: DataFrame, name: str, **options: int) -> DataFrame:
+    """Writes ``df`` once as Parquet to a new folder, with Spark's writer ``options``,
+    and returns the written table.
 
     Later steps read the files, so nothing is computed twice, no earlier run's
     rows are reused, and a lost executor costs no more than its current tasks.
@@ -74,7 +75,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, name)
     if (passing := _passing.get()) is not None:
         passing.append(path)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.options(compression="zstd", **options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -1,5 +1,7 @@
 """Texts and ids that once broke an operator. The account number is a published example."""
 
+from functools import partial
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -29,6 +31,18 @@ def test_a_query_without_any_known_word(spark, monkeypatch):
     assert [(r.query_id, r.rank, r.doc_id) for r in search(build_index(docs), asked).collect()] == [(2, 1, 3)]
 
 
+def test_index_files_stay_small_and_copies_rank_by_id(spark, monkeypatch):
+    monkeypatch.setattr(search_module, "SHARD_BYTES", 10)
+    monkeypatch.setattr(search_module, "BLOCK_DOCS", 2)
+    monkeypatch.setattr(search_module, "slices", partial(search_module.slices, limit=40))
+    docs = spark.createDataFrame([(i, "same words here") for i in range(40, 0, -1)], "doc_id long, text string").coalesce(1)
+    index = build_index(docs)
+    per_file = [r["count"] for r in index.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) > max(per_file) and max(per_file) <= search_module.SHARDS_PER_FILE
+    found = search(index, docs.where("doc_id = 7").withColumnRenamed("doc_id", "query_id"), k=3)
+    assert sorted((r.rank, r.doc_id) for r in found.collect()) == [(1, 1), (2, 2), (3, 3)]
+
+
 def test_one_row_of_each_group_of_copies_stays(spark):
     text = "one two three four five six seven"
     docs = spark.createDataFrame([(3, text), (2, text), (2, text), (None, text), (5, "alone"), (6, None)], "doc_id long, text string")
