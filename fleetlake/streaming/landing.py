@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from fleetlake.sources import dump as dump_src
 
+#: Arrival files that a micro-batch takes together, by their size.
+BATCH_BYTES = 256 << 20
 LINES_SCHEMA = "file_id bigint, line_no bigint, line string"
 LANDING_SCHEMA = (
     "file_id bigint, line_no bigint, uf string, municipio string, marca_modelo string, "
@@ -41,10 +43,12 @@ def _write_batch(df: DataFrame, batch_id: int, dest: str) -> None:
 def land_batch(lines: DataFrame, files: DataFrame, landing_dir: str, report_dir: str, batch_id: int) -> None:
     """Lands one micro-batch and writes the counts of its lines.
 
-    The batch is split once and cached for its two writes; a micro-batch is a
-    bounded number of arrival files, so the cache is bounded too.
+    The batch is split once and cached for its two writes; a micro-batch is
+    bounded, so the cache is bounded too. A few large arrival files would keep
+    only a few cores busy, so their lines are dealt out before they are split.
     """
-    parsed = dump_src.parse_landing(lines, files).persist()
+    spread = lines.repartition(2 * lines.sparkSession.sparkContext.defaultParallelism)
+    parsed = dump_src.parse_landing(spread, files).persist()
     try:
         records = dump_src.landing_records(parsed)
         _write_batch(records, batch_id, landing_dir)
@@ -61,19 +65,21 @@ def start_landing_stream(
     landing_dir: str,
     report_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ):
     """Starts the stream that lands every arrived dump file.
 
     ``files`` is the dump file list (file_id to month). With
-    ``available_now`` the stream processes what has arrived, in batches of
-    ``files_per_batch`` arrival files, and stops; otherwise it keeps polling.
+    ``available_now`` the stream processes what has arrived and stops; otherwise
+    it keeps polling. A batch takes arrival files up to ``BATCH_BYTES``, so that
+    many small files share its fixed costs, or ``files_per_batch`` if given.
     Progress is kept per processed arrival file in ``checkpoint_dir``.
     """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
     arrivals = (
         spark.readStream.schema(LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**limit)
         .option("maxFileAge", "36500d")  # the default skips files a week older than the newest
         .parquet(arrivals_dir)
     )

@@ -145,3 +145,14 @@ def test_a_stored_result_outlives_the_tables_on_its_way(spark):
     (folder,) = {os.path.dirname(urlparse(f).path) for f in on_the_way}
     assert not os.path.exists(folder)
     assert all(os.path.exists(urlparse(f).path) for f in result.inputFiles())
+
+
+def test_small_arrivals_share_a_batch(spark, tmp_path):
+    paths = landing.landing_paths(str(tmp_path))
+    files = spark.createDataFrame([(i, "abril_2026") for i in range(4)], "file_id long, mes_referencia string")
+    for i in range(4):
+        lines = spark.createDataFrame([(i, 1, HEADER), (i, 2, "SP;X;FIAT/UNO;2020;1")], LINES)
+        lines.coalesce(1).write.mode("append").parquet(paths["arrivals"])
+    landing.start_landing_stream(spark, paths["arrivals"], files, paths["landing"], paths["report"], paths["checkpoint"]).awaitTermination()
+    assert landing.read_landing(spark, paths["landing"]).count() == 4
+    assert [p for p in os.listdir(os.path.join(paths["checkpoint"], "commits")) if p.isdigit()] == ["0"]
