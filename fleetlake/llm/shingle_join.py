@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fleetlake.llm.components import connected_components
-from fleetlake.sources.storage import stored
+from fleetlake.operators.row_marks import marked_rows
+from fleetlake.sources.storage import stored, stored_result
 from fleetlake.llm.text_arrays import SMALL_SLICE_BYTES, find_words, range_hashes, shingle_hashes, slices
 
 #: Shingle counts are kept per hash bucket: a table of fixed size, however
@@ -147,16 +148,13 @@ def shingle_components(
                 [rows.column(0), pa.array(size), key, parts, _lists(prefix)], ["doc_id", "n", "set_key", "parts", "prefix"]
             )
 
-    profiles = stored(
-        docs.mapInArrow(profile, "doc_id long, n long, set_key binary, parts array<int>, prefix array<long>"), "shingle_sets"
-    )
+    profiled = docs.mapInArrow(profile, "doc_id long, n long, set_key binary, parts array<int>, prefix array<long>")
+    profiles = stored(profiled.withColumn("row", F.monotonically_increasing_id()), "shingle_sets")
     # Equal sets are one node, named by its smallest id; copies are never paired.
-    nodes = stored(
-        profiles.where("n > 0 and doc_id is not null")
-        .groupBy("n", "set_key")
-        .agg(F.min("doc_id").alias("node"), F.first("parts").alias("parts"), F.first("prefix").alias("prefix")),
-        "shingle_nodes",
-    )
+    least = F.min(F.struct("doc_id", "row")).alias("least")
+    named = profiles.where("n > 0 and doc_id is not null").groupBy("n", "set_key").agg(least)
+    named = stored(named.select("n", "set_key", F.col("least.doc_id").alias("node"), "least.row"), "shingle_nodes")
+    nodes = marked_rows(profiles.select("row", F.col("doc_id").alias("node"), "n", "parts", "prefix"), named.select("row"), "row")
     by_token = Window.partitionBy("token").orderBy("node")
     postings = (
         nodes.select("node", F.col("n").cast("int"), F.posexplode("prefix").alias("pos", "token"))
@@ -204,7 +202,7 @@ def shingle_components(
 
     # First each posting list is compared with its first document only. What
     # this leaves in different components is then compared in full.
-    links = stored(verified(stars), "shingle_links")
+    links = stored_result(docs.sparkSession, lambda: verified(stars), "shingle_links")
     found = connected_components(links)
     placed = postings.select("token", "node", "n", "pos").join(found, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
@@ -220,9 +218,9 @@ def shingle_components(
         .distinct()
     )
     tried = stars.select("a", "b")
-    more = verified(rest.join(tried, ["a", "b"], "left_anti"))
+    more = stored_result(docs.sparkSession, lambda: verified(rest.join(tried, ["a", "b"], "left_anti")), "shingle_links")
     found = connected_components(links.union(more))
-    members = nodes.join(found, "node", "left").select("n", "set_key", F.coalesce("component", "node").alias("component_id"))
+    members = named.join(found, "node", "left").select("n", "set_key", F.coalesce("component", "node").alias("component_id"))
     return (
         profiles.select("doc_id", "n", "set_key")
         .join(members, ["n", "set_key"], "left")
