@@ -15,7 +15,8 @@ from fleetlake.llm import language_id
 from fleetlake.llm.decontamination import drop_contaminated
 from fleetlake.llm.secret_scan import mask_secrets
 from fleetlake.llm.shingle_join import shingle_components
-from fleetlake.llm.source_mixing import mix_sources
+from fleetlake.llm.source_mixing import count_words, mix_sources
+from fleetlake.operators.row_marks import marked_rows
 from fleetlake.sources.storage import read_table, stored, stored_result
 
 
@@ -45,7 +46,7 @@ def distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
         first = placed.join(least, "component_id").where("doc_id <=> least")
         return first.groupBy("component_id").agg(F.min(ROW_KEY).alias(ROW_KEY)).select(ROW_KEY)
 
-    return rows.join(stored_result(spark, kept, "distinct_kept"), ROW_KEY, "left_semi").select(docs.columns)
+    return marked_rows(rows, stored_result(spark, kept, "distinct_kept"), ROW_KEY).select(docs.columns)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -60,9 +61,10 @@ def masked(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Draws the mix: documents with at least one copy, and how many."""
-    rows = keyed(docs, "mixed_rows")
-    copies = mix_sources(rows, row_col=ROW_KEY).where("copies > 0").select(F.col("row_key").alias(ROW_KEY), "copies", "taken")
-    return rows.join(copies, ROW_KEY).select(*docs.columns, "copies", "taken")
+    rows = keyed(count_words(docs, docs.columns, "text", "_words"), "mixed_rows")
+    copies = mix_sources(rows, row_col=ROW_KEY).where("copies > 0").select(F.col("row_key").alias(ROW_KEY), "copies")
+    taken = (F.col("copies") * F.col("_words")).alias("taken")
+    return marked_rows(rows, copies, ROW_KEY).select(*docs.columns, "copies", taken)
 
 
 STAGES = [
