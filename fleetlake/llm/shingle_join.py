@@ -144,24 +144,29 @@ def shingle_components(
             squares = [(k * k ^ k >> np.uint64(7)) * k for k in keys]
             key = pa.array([np.array([k.sum(), s.sum()], np.uint64).tobytes() for k, s in zip(keys, squares, strict=True)], pa.binary())
             parts = _lists([np.bincount(x & (SUFFIX_PARTS - 1), minlength=SUFFIX_PARTS).astype(np.int32) for x in sets])
+            # Level 0 sorts first: shingles that hardly any other text has.
+            own = pa.array([int(np.searchsorted(x, 1 << 55)) * 1000 // max(len(x), 1) for x in sets], pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array(size), key, parts, _lists(prefix)], ["doc_id", "n", "set_key", "parts", "prefix"]
+                [rows.column(0), pa.array(size), key, own, parts, _lists(prefix)], ["doc_id", "n", "set_key", "own", "parts", "prefix"]
             )
 
-    profiled = docs.mapInArrow(profile, "doc_id long, n long, set_key binary, parts array<int>, prefix array<long>")
+    profiled = docs.mapInArrow(profile, "doc_id long, n long, set_key binary, own int, parts array<int>, prefix array<long>")
     profiles = stored(profiled.withColumn("row", F.monotonically_increasing_id()), "shingle_sets")
     # Equal sets are one node, named by its smallest id; copies are never paired.
     least = F.min(F.struct("doc_id", "row")).alias("least")
     named = profiles.where("n > 0 and doc_id is not null").groupBy("n", "set_key").agg(least)
     named = stored(named.select("n", "set_key", F.col("least.doc_id").alias("node"), "least.row"), "shingle_nodes")
-    nodes = marked_rows(profiles.select("row", F.col("doc_id").alias("node"), "n", "parts", "prefix"), named.select("row"), "row")
-    by_token = Window.partitionBy("token").orderBy("node")
+    nodes = marked_rows(profiles.select("row", F.col("doc_id").alias("node"), "n", "own", "parts", "prefix"), named.select("row"), "row")
+    # The text with the fewest shingles of its own comes first: among the edited
+    # copies of a text that is the least edited one, to which most others link.
+    by_token = Window.partitionBy("token").orderBy("own", "node")
     postings = (
-        nodes.select("node", F.col("n").cast("int"), F.posexplode("prefix").alias("pos", "token"))
+        nodes.select("node", F.col("n").cast("int"), "own", F.posexplode("prefix").alias("pos", "token"))
         .withColumn("first", F.first(F.struct("node", "n")).over(by_token))
+        .withColumn("before", F.lag("node").over(by_token))
         .withColumn("next", F.lead("node").over(by_token))
-        .where("first.node <> node or next is not null")
-        .drop("next")
+        .where("before is not null or next is not null")
+        .drop("own", "before", "next")
     )
     postings = stored(postings, "shingle_postings")
 
@@ -169,7 +174,7 @@ def shingle_components(
     stars = postings.select(
         F.col("first.node").alias("a"), F.col("node").alias("b"), F.col("first.n").alias("n_a"), F.col("n").alias("n_b")
     )
-    stars = stars.where(similar_size & F.expr("a <> b")).select("a", "b").distinct()
+    stars = stars.where(similar_size & F.expr("a <> b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
     def full_sets(slots: np.ndarray) -> DataFrame:
         """Full sets of the documents whose id falls into one of ``slots``."""
@@ -214,7 +219,7 @@ def shingle_components(
     rest = (
         left.join(right, "token")
         .where((F.col("component_a") < F.col("component_b")) & similar_size & (left_over >= _least_overlap(F.col("n_a") + F.col("n_b"), percent)))
-        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+        .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
         .distinct()
     )
     tried = stars.select("a", "b")
