@@ -4,7 +4,8 @@ Spark cuts a file at line ends, but a record with a line break in a quoted field
 may lie across a cut. So each piece is first looked through for both cases,
 that a field is open where it starts and that none is. Chaining the pieces of a
 file then tells which case holds and how many records came before, and each
-piece is read once more on its own.
+piece is read once more on its own. The first look only counts: a wrong guess may
+take a whole piece for one field, whose text no task should hold.
 """
 
 from __future__ import annotations
@@ -22,12 +23,14 @@ from fleetlake.functions.text import strip_white_space
 from fleetlake.operators.joins import small_side
 from fleetlake.sources.dump import FIELDS, split_fields
 from fleetlake.sources.records import field_stays_open, without_line_end
-from fleetlake.sources.storage import replace_months, stored
+from fleetlake.sources.storage import replace_months, stored, stored_result
 
 _BATCH_ROWS = 10_000
+_BATCH_CHARS = 1 << 20
 _PIECE = "source string, piece long"
-_SUMMARY = f"{_PIECE}, starts_open boolean, records long, ends_open boolean, head string, tail string"
-_STARTS = f"{_PIECE}, is_open boolean, before long, record_no long, line string"
+_SUMMARY = f"{_PIECE}, starts_open boolean, records long, ends_open boolean"
+_STARTS = f"{_PIECE}, is_open boolean, before long"
+_RECORDS = "source string, record_no long, piece long, part long, line string"
 
 
 class _Scan:
@@ -36,17 +39,10 @@ class _Scan:
     def __init__(self, starts_open: bool):
         self.starts_open = self.is_open = starts_open
         self.records = 0
-        self.head = None
-        self.tail: list[str] = []
 
     def add(self, line: str) -> None:
-        if not self.is_open:
-            self.records += 1
-            self.tail = []
-        self.tail.append(line)
+        self.records += not self.is_open
         self.is_open = field_stays_open(line, self.is_open)
-        if not self.is_open and self.starts_open and not self.records and self.head is None:
-            self.head = "\n".join(self.tail)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[tuple]]]:
@@ -60,58 +56,57 @@ def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows:
             for scan in scans:
                 scan.add(row[-1])
-        out = [(source, piece, s.starts_open, s.records, s.is_open, s.head, "\n".join(s.tail) if s.is_open else None) for s in scans]
-        names = ["source", "piece", "starts_open", "records", "ends_open", "head", "tail"]
-        types = [pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.bool_(), pa.string(), pa.string()]
+        out = [(source, piece, s.starts_open, s.records, s.is_open) for s in scans]
+        names = ["source", "piece", "starts_open", "records", "ends_open"]
+        types = [pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.bool_()]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], names)
 
 
 def _chained(pieces: pd.DataFrame) -> pd.DataFrame:
-    """How each piece of one file starts, and the records that lie across cuts."""
-    out, is_open, before, carried = [], False, 0, []
+    """How each piece of one file starts, and how many records began before it."""
+    out, is_open, before = [], False, 0
     source = pieces["source"].iloc[0]
     for piece, cases in pieces.sort_values("piece").groupby("piece"):
         case = cases[cases["starts_open"] == is_open].iloc[0]
-        closes = is_open and isinstance(case["head"], str)
-        across = (before, "\n".join([*carried, case["head"]])) if closes else (None, None)
-        out.append((source, piece, is_open, before, *across))
-        if closes or not is_open:
-            carried = []
-        if case["ends_open"]:
-            carried.append(case["tail"])
+        out.append((source, piece, is_open, before))
         is_open, before = bool(case["ends_open"]), before + int(case["records"])
-    if is_open:
-        out.append((source, -1, False, before, before, "\n".join(carried)))
-    found = pd.DataFrame(out, columns=["source", "piece", "is_open", "before", "record_no", "line"])
-    return found.astype({"record_no": "Int64"})
+    return pd.DataFrame(out, columns=["source", "piece", "is_open", "before"])
 
 
-def _whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Records that start and end within their piece."""
+def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records that start and end within their piece; of those that do not, and of
+    very long ones, numbered parts."""
 
-    def batch_of(source: str, numbers: list[int], records: list[str]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([source] * len(numbers), pa.string()), pa.array(numbers, pa.int64()), pa.array(records, pa.string())], ["source", "record_no", "line"])
+    def batch_of(source: str, piece: int, found: list[tuple]) -> pa.RecordBatch:
+        numbers, parts, texts = zip(*found, strict=True)
+        columns = [pa.array([source] * len(found), pa.string()), pa.array(numbers, pa.int64()), pa.array([piece] * len(found), pa.int64())]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(parts, pa.int64()), pa.array(texts, pa.string())], ["source", "record_no", "piece", "part", "line"])
 
-    for (source, _), rows in _pieces(batches):
-        numbers, records, parts = [], [], []
+    for (source, piece), rows in _pieces(batches):
+        found, held, lines, size, part = [], 0, [], 0, 0
         number = None
         for _, _, starts_open, before, line in rows:
             if number is None:
                 # A file read in other pieces than before has no known start here.
                 if starts_open is None:
                     raise RuntimeError(f"{source} was cut differently on second reading")
-                number, is_open, inside = before, starts_open, starts_open
+                number, is_open, in_parts = before, starts_open, starts_open
             if not is_open:
-                number, parts, inside = number + 1, [], False
-            parts.append(line)
+                number, in_parts = number + 1, False
+            lines.append(line)
+            size += len(line) + 1
             is_open = field_stays_open(line, is_open)
-            if not is_open and not inside:
-                numbers.append(number)
-                records.append("\n".join(parts))
-                if len(numbers) >= _BATCH_ROWS:
-                    yield batch_of(source, numbers, records)
-                    numbers, records = [], []
-        yield batch_of(source, numbers, records)
+            if not is_open or size >= _BATCH_CHARS:
+                in_parts = in_parts or is_open
+                found.append((number, part if in_parts else None, "\n".join(lines)))
+                held, lines, size, part = held + size, [], 0, part + 1
+                if len(found) >= _BATCH_ROWS or held >= _BATCH_CHARS:
+                    yield batch_of(source, piece, found)
+                    found, held = [], 0
+        if lines:
+            found.append((number, part, "\n".join(lines)))
+        if found:
+            yield batch_of(source, piece, found)
 
 
 def read_text_records(spark: SparkSession, path: str) -> DataFrame:
@@ -124,10 +119,12 @@ def read_text_records(spark: SparkSession, path: str) -> DataFrame:
     )
     summary = lines.select("source", "piece", "value").mapInArrow(_summarise, _SUMMARY)
     starts = stored(summary.groupBy("source").applyInPandas(_chained, _STARTS), "text_pieces")
-    known = small_side(starts.where("piece >= 0").select("source", "piece", "is_open", "before"))
-    placed = lines.join(known, ["source", "piece"], "left").sortWithinPartitions("source", "piece", "row")
-    whole = placed.select("source", "piece", "is_open", "before", "value").mapInArrow(_whole_records, "source string, record_no long, line string")
-    return whole.union(starts.where("record_no is not null").select("source", "record_no", "line"))
+    placed = lines.join(small_side(starts), ["source", "piece"], "left").sortWithinPartitions("source", "piece", "row")
+    found = stored(placed.select("source", "piece", "is_open", "before", "value").mapInArrow(_records, _RECORDS), "text_records")
+    parts = F.array_sort(F.collect_list(F.struct("piece", "part", "line"))).alias("parts")
+    joined = found.where("part is not null").groupBy("source", "record_no").agg(parts)
+    whole = found.where("part is null").select("source", "record_no", "line")
+    return whole.union(joined.select("source", "record_no", F.array_join("parts.line", "\n").alias("line")))
 
 
 def read_dump_text(spark: SparkSession, path: str) -> DataFrame:
@@ -145,7 +142,7 @@ def land_month_files(spark: SparkSession, path: str, landing_dir: str, report_di
     records per month; the first record of a file is its header.
     """
     month = F.url_decode(F.regexp_extract("source", "mes_referencia=([^/]*)", 1))
-    parsed = stored(read_dump_text(spark, path).withColumn("mes_referencia", month), "month_records")
+    parsed = stored_result(spark, lambda: read_dump_text(spark, path).withColumn("mes_referencia", month), "month_records")
     files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("source")).select(month.alias("mes_referencia")).distinct()
     months = [row[0] for row in files.collect()]
     landed = parsed.where("n_fields = 5").select("record_no", *(strip_white_space(c).alias(c) for c in FIELDS), "mes_referencia")

@@ -5,10 +5,13 @@ All dump texts below are made up for the tests.
 
 import random
 import time
+import tracemalloc
 import zipfile
 
+import pyarrow as pa
 import pytest
 
+from fleetlake.sources import text_files
 from fleetlake.sources.records import split_records
 from fleetlake.sources.text_files import land_month_files, read_text_records
 from fleetlake.sources.zipped import read_zipped_dumps
@@ -51,6 +54,22 @@ def test_cutting_a_file_changes_no_record(spark, tmp_path, most_bytes):
     assert len(rows) == len(expected) + 2 and found == expected
 
 
+@pytest.mark.parametrize("step, first", [("_summarise", "a;b"), ("_records", 'a;"b')])
+def test_memory_does_not_grow_with_a_piece(step, first):
+    def batches():
+        for start in range(0, 30_000, 500):
+            lines = [f"{first if i == 0 else i};".ljust(1000, "x") for i in range(start, start + 500)]
+            known = [pa.array([False] * 500), pa.array([0] * 500)] if step == "_records" else []
+            columns = [pa.array(["file"] * 500), pa.array([0] * 500), *known, pa.array(lines)]
+            yield pa.RecordBatch.from_arrays(columns, [str(i) for i in range(len(columns))])
+
+    tracemalloc.start()
+    rows = sum(batch.num_rows for batch in getattr(text_files, step)(batches()))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows >= 2 and peak < 10_000_000
+
+
 def test_months_are_landed_with_their_counts(spark, tmp_path):
     for month, text in {"abril_2026": f'{HEADER}\nSP;"A\nB";X;2020; 1 \nbroken\n{HEADER}\n', "maio_2026": HEADER}.items():
         (tmp_path / "files" / f"mes_referencia={month}").mkdir(parents=True)
